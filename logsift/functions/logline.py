@@ -35,11 +35,12 @@ NANOS_PER_DAY = 86_400 * NANOS_PER_SECOND
 # The five levels a well-formed line carries.
 STANDARD_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")
 
-# Standard Java exception or error class: dot-separated identifiers whose
-# last part ends in Exception or Error.
+# Java exception or error class name: a maximal chain of dot-separated
+# identifiers (ASCII letters, digits, _ and $, not starting with a digit)
+# whose last part ends in Exception or Error.
 EXCEPTION_NAME = (
     r"(?<![A-Za-z0-9_$.])(?:[A-Za-z_$][A-Za-z0-9_$]*\.)*"
-    r"[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error)(?![A-Za-z0-9_$])"
+    r"(?:[A-Za-z_$][A-Za-z0-9_$]*)?(?:Exception|Error)(?![A-Za-z0-9_$]|\.[A-Za-z_$])"
 )
 
 
