@@ -20,14 +20,16 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
     """One row per ``line_id`` with its first and last arrival and delivery count.
 
     Columns: line_id, file_id, host, line_no, value, first_ingested_at,
-    last_ingested_at, deliveries. The aggregation is partial on the map side,
+    last_ingested_at, deliveries. A delivery whose text is NULL is a damaged
+    copy: the line's text is the non-NULL text of any delivery, NULL only
+    when every delivery is NULL. The aggregation is partial on the map side,
     so exact copies in one input split are merged before the shuffle.
     """
     return log_lines.groupBy("line_id").agg(
-        F.any_value("file_id").alias("file_id"),
-        F.any_value("host").alias("host"),
-        F.any_value("line_no").alias("line_no"),
-        F.any_value("value").alias("value"),
+        F.any_value("file_id", True).alias("file_id"),
+        F.any_value("host", True).alias("host"),
+        F.any_value("line_no", True).alias("line_no"),
+        F.any_value("value", True).alias("value"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.count(F.lit(1)).alias("deliveries"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logsift.functions import logline as L
-from logsift.operators.dedupe import distinct_lines, once_per_line
-from logsift.operators.parse import malformed_reason, parse_lines
+from logsift.operators.dedupe import distinct_lines
+from logsift.operators.parse import NO_LEVEL, malformed_reason, parse_lines
 from logsift.sources import tables
 from logsift.sources.text import split_count_line
 
@@ -24,12 +24,23 @@ def quarantine(log_lines: DataFrame) -> DataFrame:
     """Lines the windowed report cannot read: (line_id, value, reason).
 
     reason is the first of no_level (under 3 tokens, NULL included),
-    no_message (under 6) and bad_time (token 0 not a time of day). Only the
-    malformed rows reach the shuffle that collapses redeliveries.
+    no_message (under 6) and bad_time (token 0 not a time of day). A line's
+    text is the non-NULL text of any delivery, so a NULL copy of a line that
+    arrived with text elsewhere is not malformed. The shuffle carries the id
+    and two flags per delivery, and the text only for malformed ones.
     """
-    parsed = parse_lines(log_lines.select("line_id", "value"))
-    bad = parsed.withColumn("reason", malformed_reason()).filter(F.col("reason").isNotNull())
-    return once_per_line(bad, ["value", "reason"])
+    parsed = parse_lines(log_lines.select("line_id", "value")).withColumn("reason", malformed_reason())
+    has_text = F.col("value").isNotNull()
+    per_line = parsed.groupBy("line_id").agg(
+        F.max(has_text & F.col("reason").isNull()).alias("ok"),
+        F.any_value(F.when(has_text & F.col("reason").isNotNull(), F.struct("value", "reason")), True).alias("bad"),
+    )
+    bad = per_line.filter(~F.col("ok"))
+    return bad.select(
+        "line_id",
+        F.col("bad.value").alias("value"),
+        F.coalesce(F.col("bad.reason"), F.lit(NO_LEVEL)).alias("reason"),
+    )
 
 
 def dedupe_redelivered_lines(log_lines: DataFrame) -> DataFrame:

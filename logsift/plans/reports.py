@@ -207,6 +207,43 @@ def pattern_instance_counts(
     return found.groupBy("level", "instance").agg(F.count_distinct("line_id", "pos").alias("n"))
 
 
+# ---------------------------------------------------------------- search
+
+
+def search_log_lines(
+    log_lines: DataFrame,
+    log_files: DataFrame,
+    pattern: str = DEFAULT_PATTERN,
+    start: str | None = None,
+    end: str | None = None,
+    level: str | None = None,
+    log_date: str | None = None,
+) -> DataFrame:
+    """Raw lines matching every given condition: (line_id, file_id, line_no, log_date, value), in file order.
+
+    Lines need 6 tokens and a valid time. With ``log_date``, only that day's
+    files are joined, so the manifest side is filtered before the join.
+    """
+    from logsift.operators.files import join_files
+
+    check_java_regex(log_lines.sparkSession, pattern)
+    parsed = _parsed(log_lines, "file_id", "line_no")
+    cond = well_formed_timed() & matches(pattern)
+    if start is not None:
+        cond = cond & (F.col("time_ns") > F.lit(time_of_day_ns(start)))
+    if end is not None:
+        cond = cond & (F.col("time_ns") < F.lit(time_of_day_ns(end)))
+    if level is not None:
+        cond = cond & (F.col("level") == F.lit(level))
+    hits = parsed.filter(cond).select("line_id", "file_id", "line_no", "value").dropDuplicates(["line_id"])
+    if log_date is not None:
+        files = log_files.filter(F.col("log_date") == F.to_date(F.lit(log_date)))
+        found = join_files(hits, files, "inner")
+    else:
+        found = join_files(hits, log_files)
+    return found.select("line_id", "file_id", "line_no", "log_date", "value").orderBy("file_id", "line_no")
+
+
 # ---------------------------------------------------------------- runners over stored tables
 
 
@@ -252,3 +289,7 @@ def run_busiest_error_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_k_error_seconds(spark: SparkSession, root: str) -> DataFrame:
     return top_k_error_seconds(tables.log_lines(spark, root))
+
+
+def run_search_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    return search_log_lines(tables.log_lines(spark, root), tables.log_files(spark, root))
