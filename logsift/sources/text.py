@@ -88,7 +88,8 @@ def write_sharded_report(df: DataFrame, path: str, shards: int = 2, key: str = "
     sharded = df.withColumn("shard", shard_of_level(key, shards))
     (
         sharded.repartition("shard")
-        .sortWithinPartitions(key)
+        # The partitioned write sorts by shard; leading with it keeps the key order inside.
+        .sortWithinPartitions("shard", key)
         .select("shard", F.concat_ws(",", F.col(key), F.col(value).cast("string")).alias("value"))
         .write.mode("errorifexists")
         .partitionBy("shard")
