@@ -48,9 +48,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Java's \\s matches: trailing ones are stripped before splitting.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_trailing(value: str | Column) -> Column:
     """The line without trailing white space; the front is never touched."""
-    return F.regexp_replace(_col(value), TRAILING_WHITESPACE, "")
+    return F.rtrim(_col(value), F.lit(WHITESPACE_CHARS))
 
 
 def tokens(value: str | Column) -> Column:
@@ -79,16 +83,17 @@ def is_time_of_day(text: str | Column) -> Column:
 
 
 def time_of_day_ns(text: str | Column) -> Column:
-    """Nanoseconds since midnight of an ISO local time text, NULL when invalid."""
-    t = _col(text)
+    """Nanoseconds since midnight of an ISO local time text, NULL when invalid.
 
-    def group(i: int) -> Column:
-        return F.regexp_extract(t, TIME_OF_DAY, i)
-
-    hours = group(1).cast("long")
-    minutes = group(2).cast("long")
-    seconds = F.coalesce(F.nullif(group(3), F.lit("")).cast("long"), F.lit(0))
-    fraction = F.rpad(group(4), 9, "0").cast("long")
+    One regex match validates the text; the fields then sit at fixed
+    positions (HH:mm, :ss from position 7, the fraction from position 10).
+    """
+    t = _col(text)
+    n = F.length(t)
+    hours = F.substring(t, 1, 2).cast("long")
+    minutes = F.substring(t, 4, 2).cast("long")
+    seconds = F.when(n >= 8, F.substring(t, 7, 2).cast("long")).otherwise(F.lit(0))
+    fraction = F.rpad(F.when(n >= 10, F.substring(t, 10, 9)).otherwise(F.lit("")), 9, "0").cast("long")
     ns = (hours * 3600 + minutes * 60 + seconds) * NANOS_PER_SECOND + fraction
     return F.when(is_time_of_day(t), ns)
 

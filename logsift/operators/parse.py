@@ -48,24 +48,21 @@ def parse_lines(lines: DataFrame, value_col: str = "value", with_message: bool =
     not copy the split into every predicate that later reads a field.
     """
     toks = "_toks"
-    out = lines.select(
-        "*",
-        F.explode(F.array(L.tokens(value_col))).alias(toks),
-    )
-    # explode(array(NULL)) keeps the row with a NULL array.
-    cols = [
+    # Generators are barriers to expression inlining: the split runs once per
+    # row, and so does each parsed field, however many predicates read it.
+    split = lines.select("*", F.explode(F.array(L.tokens(value_col))).alias(toks))
+    fields = [
         L.token_count(toks).alias("n_tokens"),
         L.token(toks, L.TIME_TOKEN).alias("time_text"),
         L.token(toks, L.THREAD_TOKEN).alias("thread"),
         L.token(toks, L.LEVEL_TOKEN).alias("level"),
         L.token(toks, L.LOGGER_TOKEN).alias("logger"),
         L.token(toks, L.MESSAGE_TOKEN).alias("msg_token"),
+        L.time_of_day_ns(L.token(toks, L.TIME_TOKEN)).alias("time_ns"),
     ]
-    out = out.select(*[c for c in lines.columns], *cols)
-    out = out.withColumn("time_ns", L.time_of_day_ns("time_text"))
     if with_message:
-        out = out.withColumn("message", L.message_text(value_col))
-    return out
+        fields.append(L.message_text(value_col).alias("message"))
+    return split.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
 
 
 def malformed_reason(n_tokens: str | Column = "n_tokens", time_ns: str | Column = "time_ns") -> Column:

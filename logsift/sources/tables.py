@@ -36,8 +36,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all of them.
+
+    Parsing is CPU-bound, so a small table stored as a few row groups would
+    leave cores idle. Only inputs with fewer splits than cores are
+    repartitioned, which bounds the extra shuffle to small inputs; a large
+    table already has many more splits than cores and is read as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LOG_LINES)
+    """The delivered lines, spread over all cores when the table is small."""
+    return spread_small_input(read_table(spark, root, LOG_LINES))
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
