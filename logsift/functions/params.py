@@ -33,10 +33,18 @@ def positive_int(value: int, name: str) -> int:
 def check_java_regex(spark: SparkSession, pattern: str) -> str:
     """Fail early when ``pattern`` is not a valid Java regular expression.
 
-    The pattern is compiled by the JVM's own engine, the one ``rlike`` uses.
+    The pattern is compiled by the JVM's own engine, the one ``rlike`` uses:
+    directly in the session's JVM when there is one, else by a one-row query.
     """
     if not isinstance(pattern, str):
         raise ValueError(f"pattern must be text, got {pattern!r}")
+    jvm = getattr(getattr(spark, "sparkContext", None), "_jvm", None)
+    if jvm is not None:
+        try:
+            jvm.java.util.regex.Pattern.compile(pattern)
+        except Exception as exc:
+            raise ValueError(f"not a valid Java regular expression: {pattern!r}") from exc
+        return pattern
     ok = spark.range(1).selectExpr(
         "try_reflect('java.util.regex.Pattern', 'matches', {}, '') IS NOT NULL AS ok".format(_sql_string(pattern))
     ).first()["ok"]

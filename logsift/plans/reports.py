@@ -51,6 +51,25 @@ def matches(pattern: str, col: str = "msg_token") -> Column:
     return F.col(col).rlike(pattern)
 
 
+ON_MALFORMED = ("drop", "fail")
+
+
+def keep(parsed: DataFrame, readable: Column, predicate: Column, on_malformed: str = "drop") -> DataFrame:
+    """Rows that are readable and satisfy ``predicate``.
+
+    ``on_malformed='drop'`` leaves unreadable lines out (they are listed by
+    the quarantine); ``'fail'`` stops the job at the first one, as the
+    original jobs did, even when another condition would have dropped it:
+    the check wraps the whole predicate, so no conjunct can hide the line.
+    """
+    if on_malformed == "drop":
+        return parsed.filter(readable & predicate)
+    if on_malformed == "fail":
+        error = F.raise_error(F.concat(F.lit("malformed log line: "), F.coalesce(F.col("value"), F.lit("NULL"))))
+        return parsed.filter(F.when(readable, predicate).otherwise(error))
+    raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, got {on_malformed!r}")
+
+
 # ---------------------------------------------------------------- level counts
 
 
@@ -60,6 +79,7 @@ def level_counts_in_window(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     message_col: str = "msg_token",
+    on_malformed: str = "drop",
 ) -> DataFrame:
     """Lines per level with start < time < end whose message holds a match: (level, n).
 
@@ -68,14 +88,14 @@ def level_counts_in_window(
     lo, hi = time_of_day_ns(start), time_of_day_ns(end)
     check_java_regex(log_lines.sparkSession, pattern)
     parsed = _parsed(log_lines, with_message=message_col == "message")
-    hits = parsed.filter(well_formed_timed() & in_window(lo, hi) & matches(pattern, message_col))
+    hits = keep(parsed, well_formed_timed(), in_window(lo, hi) & matches(pattern, message_col), on_malformed)
     return count_lines(hits, ["level"])
 
 
-def level_counts(log_lines: DataFrame) -> DataFrame:
+def level_counts(log_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Lines per level over the whole log: (level, n). A line needs 3 tokens."""
     parsed = _parsed(log_lines)
-    return count_lines(parsed.filter(has_tokens(NEEDS_LEVEL)), ["level"])
+    return count_lines(keep(parsed, has_tokens(NEEDS_LEVEL), F.lit(True), on_malformed), ["level"])
 
 
 def level_counts_sharded(log_lines: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -111,11 +131,11 @@ def level_counts_by_interval(
 # ---------------------------------------------------------------- busiest seconds
 
 
-def error_second_counts(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def error_second_counts(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN, on_malformed: str = "drop") -> DataFrame:
     """Unranked (bucket, n): ERROR lines with a match per time text before its '.'."""
     check_java_regex(log_lines.sparkSession, pattern)
     parsed = _parsed(log_lines)
-    hits = parsed.filter(well_formed_timed() & (F.col("level") == "ERROR") & matches(pattern))
+    hits = keep(parsed, well_formed_timed(), (F.col("level") == "ERROR") & matches(pattern), on_malformed)
     return count_lines(hits.withColumn("bucket", L.second_bucket("time_text")), ["bucket"])
 
 
@@ -124,9 +144,9 @@ def rank_by_count(counts: DataFrame, key: str = "bucket") -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col(key).asc())
 
 
-def busiest_error_seconds(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def busiest_error_seconds(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN, on_malformed: str = "drop") -> DataFrame:
     """Seconds of the day ranked by their ERROR lines with a match: (bucket, n), dates merged."""
-    return rank_by_count(error_second_counts(log_lines, pattern))
+    return rank_by_count(error_second_counts(log_lines, pattern, on_malformed))
 
 
 def busiest_error_intervals(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN, width_seconds: int = 1) -> DataFrame:
@@ -155,13 +175,13 @@ def top_k_error_seconds(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN, k:
 # ---------------------------------------------------------------- lengths
 
 
-def longest_message_by_level(log_lines: DataFrame) -> DataFrame:
+def longest_message_by_level(log_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Per level, the largest UTF-16 length of the message token: (level, max_len).
 
     A maximum is the same with or without redeliveries, so this plan has no
     deduplication: one partial aggregate per task and a tiny shuffle.
     """
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE))
+    parsed = keep(_parsed(log_lines), has_tokens(NEEDS_MESSAGE), F.lit(True), on_malformed)
     return parsed.groupBy("level").agg(F.max(L.utf16_length("msg_token")).alias("max_len"))
 
 

@@ -108,3 +108,16 @@ def test_java_regex_semantics(spark, scratch):
     assert rows(reports.level_counts_in_window(lines, pattern=r"\d", start="00:00", end="23:00")) == [("INFO", 1)]
     assert rows(reports.level_counts_in_window(lines, pattern="(?i)fail", start="00:00", end="23:00")) == [("INFO", 1)]
     assert F is not None
+
+
+def test_fail_mode_stops_at_a_line_another_condition_would_drop(spark, scratch):
+    # The second line has a bad time and is not ERROR: the level test alone would drop it.
+    lines = lines_from_text(spark, scratch + "/l", ["12:00:00.000 [t] ERROR a - 1", "25:00:00.000 [t] INFO a - 1"])
+    assert rows(reports.busiest_error_seconds(lines)) == [("12:00:00", 1)]
+    with pytest.raises(Exception, match="malformed log line"):
+        reports.busiest_error_seconds(lines, on_malformed="fail").collect()
+    with pytest.raises(Exception, match="malformed log line"):
+        reports.level_counts_in_window(lines, start="13:00", end="14:00", on_malformed="fail").collect()
+    assert rows(reports.level_counts(lines, on_malformed="fail")) == [("ERROR", 1), ("INFO", 1)]
+    with pytest.raises(ValueError):
+        reports.level_counts(lines, on_malformed="ignore")
