@@ -48,8 +48,11 @@ def once_per_line(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 def count_lines(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Number of distinct ``line_id`` per key.
 
-    Planned as an aggregate on (keys, line_id) followed by a count per key:
-    the shuffle is spread over line ids, so one hot key (a level, a host)
-    never lands in a single task.
+    Planned as a distinct on (line_id, keys) followed by a count per key. The
+    first step needs rows clustered by (line_id, keys): input already hashed
+    by line_id satisfies that with no shuffle, and otherwise the shuffle is
+    spread over line ids, so one hot key (a level, a host) never lands in a
+    single task. The count per key is partial on the map side.
     """
-    return df.groupBy(*keys).agg(F.count_distinct("line_id").alias(name))
+    per_line = df.select("line_id", *keys).distinct()
+    return per_line.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

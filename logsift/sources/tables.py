@@ -43,10 +43,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     leave cores idle. Only inputs with fewer splits than cores are
     repartitioned, which bounds the extra shuffle to small inputs; a large
     table already has many more splits than cores and is read as it is.
+    Hashing on line_id (rather than round-robin, which sorts every row first
+    to stay deterministic) is cheaper and lets a later aggregation keyed by
+    line_id alone reuse the partitioning.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "line_id")
     return df
 
 
