@@ -54,8 +54,8 @@ def level_counts_by_day(log_lines: DataFrame, log_files: DataFrame) -> DataFrame
 def daily_level_share(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(log_date, level, n, share): each level's share of the day's counted lines; dated lines only."""
     daily = level_counts_by_day(log_lines, log_files).filter(F.col("log_date").isNotNull())
-    total = F.sum("n").over(Window.partitionBy("log_date"))
-    return daily.select("log_date", "level", "n", (F.col("n") / total).alias("share"))
+    totals = daily.groupBy("log_date").agg(F.sum("n").alias("total"))
+    return daily.join(totals, "log_date").select("log_date", "level", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
 def day_over_day_level_change(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def top_error_templates(log_lines: DataFrame, log_files: DataFrame, k: int = 10)
     daily = _by_file_attribute(per_file, log_files, "log_date", ["template"], how="inner").filter(
         F.col("log_date").isNotNull()
     )
-    ranked = top_k_per_group(daily, ["log_date"], [F.col("n").desc(), F.col("template").asc()], k)
+    ranked = top_k_per_group(daily, ["log_date"], [F.col("n").desc(), F.col("template").asc()], k, salt="template")
     return ranked.select("log_date", "rank", "template", F.col("n").cast("long").alias("n"))
 
 

@@ -404,6 +404,24 @@ SELECT exception, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM
 GROUP BY exception
 """
 
+HOST_SILENCE_GAPS = PARSED + """
+SELECT host, log_date, printf('%02d:%02d', (prev + 1) // 60, (prev + 1) % 60) AS silent_from,
+       printf('%02d:%02d', (m - 1) // 60, (m - 1) % 60) AS silent_to, m - prev - 1 AS minutes FROM (
+  SELECT host, log_date, m, lag(m) OVER (PARTITION BY host, log_date ORDER BY m) AS prev FROM (
+    SELECT DISTINCT file_host AS host, log_date, time_ns // 60000000000 AS m FROM parsed JOIN files USING (file_id)
+    WHERE n_tokens >= 3 AND time_ns IS NOT NULL AND log_date IS NOT NULL))
+WHERE m - prev - 1 >= 30
+"""
+
+SAVED_COUNT_QUARANTINE = r"""
+SELECT count_line_id, run_id, part_file, line_no, value,
+       CASE WHEN strpos(value, chr(9)) = 0 THEN 'no_tab' ELSE 'bad_count' END AS reason
+FROM saved_counts
+WHERE strpos(value, chr(9)) = 0
+   OR NOT regexp_matches(substr(value, strpos(value, chr(9)) + 1), '^-?[0-9]+$')
+   OR TRY_CAST(substr(value, strpos(value, chr(9)) + 1) AS BIGINT) IS NULL
+"""
+
 STATEMENTS = {
     "level_counts_in_window": LEVEL_COUNTS_IN_WINDOW,
     "busiest_error_seconds": BUSIEST_ERROR_SECONDS,
@@ -458,4 +476,6 @@ STATEMENTS = {
     "streaming_parse_with_restart": STREAMING_PARSE_WITH_RESTART,
     "streaming_level_counts": LEVEL_COUNTS,
     "streaming_error_seconds": STREAMING_ERROR_SECONDS,
+    "host_silence_gaps": HOST_SILENCE_GAPS,
+    "saved_count_quarantine": SAVED_COUNT_QUARANTINE,
 }

@@ -108,10 +108,14 @@ def rank_saved_counts(saved_counts: DataFrame) -> DataFrame:
 
 
 def saved_count_quarantine(saved_counts: DataFrame) -> DataFrame:
-    """Saved count lines without a tab or with a bad count: (count_line_id, run_id, part_file, line_no, value)."""
-    return parse_saved_counts(saved_counts).filter(~F.col("ok")).select(
-        "count_line_id", "run_id", "part_file", "line_no", "value"
-    )
+    """Saved count lines that cannot be ranked: (count_line_id, run_id, part_file, line_no, value, reason).
+
+    reason is 'no_tab' when the line has no tab, else 'bad_count' (not an
+    optional '-' and ASCII digits, or outside the signed 64-bit range).
+    """
+    bad = parse_saved_counts(saved_counts).filter(~F.col("ok"))
+    reason = F.when(F.instr("value", "\t") == 0, F.lit("no_tab")).otherwise(F.lit("bad_count"))
+    return bad.select("count_line_id", "run_id", "part_file", "line_no", "value", reason.alias("reason"))
 
 
 def write_ranked_saved_counts(saved_counts: DataFrame, path: str) -> None:
@@ -152,3 +156,7 @@ def run_validate_report_configs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_rank_saved_counts(spark: SparkSession, root: str) -> DataFrame:
     return rank_saved_counts(tables.saved_counts(spark, root))
+
+
+def run_saved_count_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return saved_count_quarantine(tables.saved_counts(spark, root))
