@@ -36,12 +36,24 @@ def distinct_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
+# A column only tables with one row per line_id carry (the parsed table's first arrival).
+ONE_ROW_PER_LINE = "first_ingested_at"
+
+
+def one_row_per_line(df: DataFrame) -> bool:
+    """Whether ``df`` comes from a table that already holds each line_id once."""
+    return ONE_ROW_PER_LINE in df.columns
+
+
 def once_per_line(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Keep one row per ``line_id`` of the projected columns ``keep``.
 
-    ``keep`` must hold only fields that are functions of ``line_id``.
+    ``keep`` must hold only fields that are functions of ``line_id``. Rows of
+    the parsed table are already one per line and pass without a shuffle.
     """
     cols = ["line_id", *[c for c in keep if c != "line_id"]]
+    if one_row_per_line(df):
+        return df.select(*cols)
     return df.select(*cols).dropDuplicates(["line_id"])
 
 
@@ -54,5 +66,7 @@ def count_lines(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFram
     spread over line ids, so one hot key (a level, a host) never lands in a
     single task. The count per key is partial on the map side.
     """
+    if one_row_per_line(df):
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     per_line = df.select("line_id", *keys).distinct()
     return per_line.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -35,6 +35,26 @@ PARSED_FIELDS = (
 )
 
 
+# Columns that mark the stored parsed table (one row per line_id, fields already split).
+PARSED_MARKERS = ("time_text", "time_ns", "level", "msg_token")
+
+
+def is_parsed(df: DataFrame) -> bool:
+    """Whether ``df`` already holds the parsed fields (the stored parsed table)."""
+    return all(c in df.columns for c in PARSED_MARKERS)
+
+
+def token_class() -> Column:
+    """A token count exact for every threshold the reports use (3, 4 and 6), from which fields exist."""
+    return (
+        F.when(F.col("msg_token").isNotNull(), F.lit(6))
+        .when(F.col("logger").isNotNull(), F.lit(4))
+        .when(F.col("level").isNotNull(), F.lit(3))
+        .when(F.col("time_text").isNotNull(), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+
+
 def parse_lines(lines: DataFrame, value_col: str = "value", with_message: bool = False) -> DataFrame:
     """Add the parsed fields of ``value_col`` to every row.
 
@@ -47,6 +67,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value", with_message: bool =
     The token array is built once in a generator so that the optimizer does
     not copy the split into every predicate that later reads a field.
     """
+    if is_parsed(lines):
+        # Already parsed: derive what the reports read instead of splitting again.
+        out = lines if "n_tokens" in lines.columns else lines.withColumn("n_tokens", token_class())
+        if with_message and "message" not in out.columns:
+            out = out.withColumn("message", L.message_text(value_col))
+        return out
     toks = "_toks"
     # Generators are barriers to expression inlining: the split runs once per
     # row, and so does each parsed field, however many predicates read it.

@@ -16,13 +16,17 @@ from pyspark.sql.window import Window
 from logsift.functions import logline as L
 from logsift.operators.dedupe import count_lines, once_per_line
 from logsift.operators.files import join_files
-from logsift.operators.parse import NEEDS_LEVEL, NEEDS_LOGGER, NEEDS_MESSAGE, has_tokens, parse_lines, well_formed_timed
+from logsift.operators.parse import NEEDS_LEVEL, NEEDS_LOGGER, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
 from logsift.operators.topk import top_k_per_group
 from logsift.plans import reports
 from logsift.sources import tables
 
 
 def _parsed(log_lines: DataFrame, *extra: str, with_message: bool = False) -> DataFrame:
+    # The stored parsed table passes whole (column pruning keeps what is read);
+    # raw deliveries are narrowed to what the parse needs first.
+    if is_parsed(log_lines):
+        return parse_lines(log_lines, with_message=with_message)
     return parse_lines(log_lines.select("line_id", "value", *extra), with_message=with_message)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from logsift.functions import logline as L
 from logsift.functions.params import check_java_regex, positive_int, time_of_day_ns
 from logsift.operators.dedupe import count_lines
-from logsift.operators.parse import NEEDS_LEVEL, NEEDS_MESSAGE, has_tokens, parse_lines, well_formed_timed
+from logsift.operators.parse import NEEDS_LEVEL, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
 from logsift.sources import tables
 
 # Defaults of the original jobs: the regex, the exclusive time window and the reducer count.
@@ -38,6 +38,10 @@ DEFAULT_INTERVALS = (
 
 
 def _parsed(log_lines: DataFrame, *extra: str, with_message: bool = False) -> DataFrame:
+    # The stored parsed table passes whole (column pruning keeps what is read);
+    # raw deliveries are narrowed to what the parse needs first.
+    if is_parsed(log_lines):
+        return parse_lines(log_lines, with_message=with_message)
     return parse_lines(log_lines.select("line_id", "value", *extra), with_message=with_message)
 
 

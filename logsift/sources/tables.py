@@ -76,3 +76,13 @@ def time_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, INCIDENT_LABELS)
+
+
+def parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stored parsed table (one row per line_id), as written by the storage jobs.
+
+    The reports accept it in place of the raw deliveries: they then read only
+    the parsed columns they use, prune by the (log_date, host) partitions
+    when filtered on them, and skip both the parse and the deduplication.
+    """
+    return spark.read.parquet(path)
