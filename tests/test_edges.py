@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import lines_from_text, rows
 from logsift.functions import logline as L
@@ -107,7 +106,6 @@ def test_java_regex_semantics(spark, scratch):
     )
     assert rows(reports.level_counts_in_window(lines, pattern=r"\d", start="00:00", end="23:00")) == [("INFO", 1)]
     assert rows(reports.level_counts_in_window(lines, pattern="(?i)fail", start="00:00", end="23:00")) == [("INFO", 1)]
-    assert F is not None
 
 
 def test_fail_mode_stops_at_a_line_another_condition_would_drop(spark, scratch):

@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from helpers import GOLDEN, lines_from_text
 from logsift.plans import jobs, reports
@@ -71,4 +70,3 @@ def test_saved_counts_round_trip_and_bad_lines(spark, scratch):
     assert got == [("23:52:10", 3), ("23:52:13", 6)]
     with pytest.raises(Exception):
         read_counts(spark, scratch + "/bad.txt").collect()
-    assert F is not None
