@@ -1,9 +1,9 @@
 """Column expressions that take a raw log line apart.
 
 A line follows the layout ``HH:mm:ss.SSS [thread] LEVEL logger - message``.
-Fields are found by position after splitting on runs of white space, the
-way the original MapReduce jobs did it, so a shifted line (leading blank,
-space in the thread name) yields shifted fields rather than an error.
+Fields are found by position after splitting on runs of white space, so a
+shifted line (leading blank, space in the thread name) yields shifted fields
+rather than an error.
 
 Everything here is a built-in Spark expression: it stays in the JVM and
 inside whole-stage code generation.

@@ -34,7 +34,8 @@ def _time_group(i: int) -> str:
 PARSED = f"""
 WITH lines AS (
   SELECT line_id, any_value(file_id) AS file_id, any_value(host) AS host, any_value(line_no) AS line_no,
-         any_value(value) AS value, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+         any_value(value) AS value, make_timestamp(epoch_us(min(ingested_at))) AS first_ingested_at,
+         make_timestamp(epoch_us(max(ingested_at))) AS last_ingested_at,
          count(*) AS deliveries
   FROM log_lines GROUP BY line_id),
 body AS (SELECT *, regexp_replace(value, '{WS}+$', '') AS b FROM lines),

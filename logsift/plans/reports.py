@@ -23,7 +23,7 @@ from logsift.operators.dedupe import count_lines
 from logsift.operators.parse import NEEDS_LEVEL, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
 from logsift.sources import tables
 
-# Defaults of the original jobs: the regex, the exclusive time window and the reducer count.
+# Default parameters: the regex, the exclusive time-of-day window and the number of output shards.
 DEFAULT_PATTERN = r"[\d]+"
 DEFAULT_START = "23:51:59.824"
 DEFAULT_END = "23:53:23.748"
@@ -62,8 +62,8 @@ def keep(parsed: DataFrame, readable: Column, predicate: Column, on_malformed: s
     """Rows that are readable and satisfy ``predicate``.
 
     ``on_malformed='drop'`` leaves unreadable lines out (they are listed by
-    the quarantine); ``'fail'`` stops the job at the first one, as the
-    original jobs did, even when another condition would have dropped it:
+    the quarantine); ``'fail'`` stops the job at the first one, even when
+    another condition would have dropped it:
     the check wraps the whole predicate, so no conjunct can hide the line.
     """
     if on_malformed == "drop":
