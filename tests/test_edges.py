@@ -9,6 +9,7 @@ from logsift.functions import logline as L
 from logsift.operators.parse import parse_lines
 from logsift.plans import quality, reports
 
+# Made-up lines for the test, each with what the parse must give:
 # (line, n_tokens, level, time_ns or None, msg_token, UTF-16 length of msg_token, quarantine reason)
 CASES = [
     (" ", 1, None, None, None, None, "no_level"),

@@ -63,6 +63,7 @@ def test_saved_counts_round_trip_and_bad_lines(spark, scratch):
     write_counts(df, scratch + "/c")
     back = read_counts(spark, scratch + "/c")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    # Made-up count lines: a good one, a space for the tab, junk after the number, a CRLF end.
     with open(scratch + "/bad.txt", "w", encoding="utf-8") as fh:
         fh.write("23:52:10\t3\n23:52:11 4\n23:52:12\t5x\n23:52:13\t6\r\n")
     # CRLF is a line end for the text reader, so the last line is well formed.
