@@ -65,10 +65,12 @@ def daily_level_share(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
 def day_over_day_level_change(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(log_date, level, n, prev_n, change) against the same level on the calendar day before."""
     daily = level_counts_by_day(log_lines, log_files).filter(F.col("log_date").isNotNull())
-    prev = daily.select(F.date_add("log_date", 1).alias("log_date"), "level", F.col("n").alias("prev_n"))
-    joined = daily.join(prev, ["log_date", "level"], "left")
-    prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("long")
-    return joined.select("log_date", "level", "n", prev_n.alias("prev_n"), (F.col("n") - prev_n).alias("change"))
+    # One row per level and day: the window over a level holds one row per day.
+    w = Window.partitionBy("level").orderBy("log_date")
+    before = F.lag("log_date").over(w) == F.date_sub("log_date", 1)
+    prev_n = F.when(before, F.lag("n").over(w)).otherwise(F.lit(0)).cast("long")
+    out = daily.withColumn("prev_n", prev_n)
+    return out.select("log_date", "level", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change"))
 
 
 def hourly_level_heatmap(log_lines: DataFrame) -> DataFrame:
