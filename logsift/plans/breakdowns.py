@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from logsift.functions import logline as L
 from logsift.operators.dedupe import count_lines, once_per_line
-from logsift.operators.files import join_files
+from logsift.operators.files import BROADCAST_MAX_FILES, join_files
 from logsift.operators.parse import NEEDS_LEVEL, NEEDS_LOGGER, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
 from logsift.operators.topk import top_k_per_group
 from logsift.plans import reports
@@ -49,6 +49,16 @@ def level_counts_by_host(log_lines: DataFrame, log_files: DataFrame) -> DataFram
     return out.select(F.col("file_host").alias("host"), "level", "n")
 
 
+def level_counts_by_app(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """(app, level, n): lines per application named in the manifest; unlisted files count under NULL."""
+    per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
+    apps = log_files.select("file_id", "app")
+    if log_files.count() <= BROADCAST_MAX_FILES:
+        apps = F.broadcast(apps)
+    joined = per_file.join(apps, "file_id", "left")
+    return joined.groupBy("app", "level").agg(F.sum("n").cast("long").alias("n"))
+
+
 def level_counts_by_day(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(log_date, level, n); the day is the file's log_date (NULL for live or unlisted files)."""
     per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
@@ -296,3 +306,7 @@ def run_message_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def run_exception_class_counts(spark: SparkSession, root: str) -> DataFrame:
     return exception_class_counts(tables.log_lines(spark, root))
+
+
+def run_level_counts_by_app(spark: SparkSession, root: str) -> DataFrame:
+    return level_counts_by_app(*_lf(spark, root))

@@ -183,6 +183,11 @@ SELECT file_host AS host, level, count(*) AS n FROM parsed LEFT JOIN files USING
 WHERE n_tokens >= 3 GROUP BY file_host, level
 """
 
+LEVEL_COUNTS_BY_APP = PARSED + """
+SELECT app, level, count(*) AS n FROM parsed LEFT JOIN log_files USING (file_id)
+WHERE n_tokens >= 3 GROUP BY app, level
+"""
+
 LEVEL_COUNTS_BY_DAY = PARSED + """
 SELECT log_date, level, count(*) AS n FROM parsed LEFT JOIN files USING (file_id)
 WHERE n_tokens >= 3 GROUP BY log_date, level
@@ -479,4 +484,5 @@ STATEMENTS = {
     "streaming_error_seconds": STREAMING_ERROR_SECONDS,
     "host_silence_gaps": HOST_SILENCE_GAPS,
     "saved_count_quarantine": SAVED_COUNT_QUARANTINE,
+    "level_counts_by_app": LEVEL_COUNTS_BY_APP,
 }
