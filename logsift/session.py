@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,6 +24,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/logsift-{name}-{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it.
+
+    Used where a plan would otherwise re-read and re-shuffle its input once
+    per branch; a reliable checkpoint also survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "logsift", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured like the cluster one (UTC, adaptive execution, no UI)."""
     return (
