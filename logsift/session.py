@@ -29,8 +29,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where a plan would otherwise re-read and re-shuffle its input once
     per branch; a reliable checkpoint also survives the loss of executors.
+    Adaptive execution is paused while the checkpoint is taken so that the
+    plan's partitioning is known and kept: later windows and joins on the
+    same keys then read the checkpoint without shuffling it again.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
 def local_session(app: str = "logsift", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
