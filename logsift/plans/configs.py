@@ -95,10 +95,10 @@ def report_per_config(log_lines: DataFrame, report_configs: DataFrame) -> DataFr
     """
     configs = valid_configs(report_configs)
     parsed = parse_lines(log_lines.select("line_id", "value")).filter(well_formed_timed())
-    n_configs = configs.count()
-    if n_configs <= LITERAL_MAX_CONFIGS:
+    # At most LITERAL_MAX_CONFIGS + 1 rows reach the driver, which decides the path.
+    specs = configs.select("config_id", "regex", "lo_ns", "hi_ns").limit(LITERAL_MAX_CONFIGS + 1).collect()
+    if len(specs) <= LITERAL_MAX_CONFIGS:
         # A bounded parameter table: each regex becomes a literal compiled once per task.
-        specs = configs.select("config_id", "regex", "lo_ns", "hi_ns").collect()
         ids = F.array(
             *[
                 F.when(reports.in_window(r["lo_ns"], r["hi_ns"]) & reports.matches(r["regex"]), F.lit(r["config_id"]))
