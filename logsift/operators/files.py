@@ -33,6 +33,7 @@ def join_files(df: DataFrame, log_files: DataFrame, how: str = "left") -> DataFr
     is broadcast only when its row count is checked to be small.
     """
     lookup = file_lookup(log_files)
-    if log_files.count() <= BROADCAST_MAX_FILES:
+    # Counting stops one row past the limit: the check costs at most that many rows.
+    if log_files.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
         lookup = F.broadcast(lookup)
     return df.join(lookup, "file_id", how)

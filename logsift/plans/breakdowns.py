@@ -53,7 +53,7 @@ def level_counts_by_app(log_lines: DataFrame, log_files: DataFrame) -> DataFrame
     """(app, level, n): lines per application named in the manifest; unlisted files count under NULL."""
     per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
     apps = log_files.select("file_id", "app")
-    if log_files.count() <= BROADCAST_MAX_FILES:
+    if log_files.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
         apps = F.broadcast(apps)
     joined = per_file.join(apps, "file_id", "left")
     return joined.groupBy("app", "level").agg(F.sum("n").cast("long").alias("n"))

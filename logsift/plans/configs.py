@@ -46,7 +46,7 @@ def expand_to_minutes(intervals: DataFrame) -> DataFrame:
 def join_intervals(lines: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pairs of (line, interval) with lo < time < hi, via an equi-join on the minute."""
     expanded = expand_to_minutes(intervals)
-    if expanded.count() <= BROADCAST_MAX_INTERVAL_MINUTES:
+    if expanded.limit(BROADCAST_MAX_INTERVAL_MINUTES + 1).count() <= BROADCAST_MAX_INTERVAL_MINUTES:
         expanded = F.broadcast(expanded)
     keyed = lines.withColumn("minute", _minute("time_ns"))
     joined = keyed.join(expanded, "minute")
