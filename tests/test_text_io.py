@@ -71,3 +71,15 @@ def test_saved_counts_round_trip_and_bad_lines(spark, scratch):
     assert got == [("23:52:10", 3), ("23:52:13", 6)]
     with pytest.raises(Exception):
         read_counts(spark, scratch + "/bad.txt").collect()
+
+
+def test_sharded_level_job_and_windowed_job_with_parameters(spark, scratch, golden):
+    jobs.write_report_job(golden, "level_counts", scratch + "/s", shards=2, quarantine_path=scratch + "/q")
+    assert _text(scratch + "/s/shard=0") == ["DEBUG,1", "ERROR,9", "WARN,2"]
+    assert _text(scratch + "/s/shard=1") == ["INFO,3"]
+    jobs.write_report_job(golden, "level_counts_in_window", scratch + "/w", pattern="[0-9]{2,}", start="23:52", end="23:54")
+    assert _text(scratch + "/w") == ["ERROR,1", "INFO,1", "WARN,1"]
+    with pytest.raises(ValueError):
+        jobs.write_report_job(golden, "level_counts", scratch + "/bad", shards=0)
+    with pytest.raises(ValueError):
+        jobs.write_report_job(golden, "no_such_report", scratch + "/bad")
