@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from logsift.functions import logline as L
 from logsift.operators.dedupe import distinct_lines
@@ -131,14 +130,6 @@ def write_ranked_saved_counts(saved_counts: DataFrame, path: str) -> None:
     )
 
 
-def ranked_with_position(saved_counts: DataFrame) -> DataFrame:
-    """Ranked saved counts with their 1-based position inside the run."""
-    w = Window.partitionBy("run_id").orderBy(F.col("n").desc(), F.col("bucket").asc())
-    return parse_saved_counts(saved_counts).filter("ok").select(
-        "run_id", "bucket", "n", F.row_number().over(w).alias("position")
-    )
-
-
 # ---------------------------------------------------------------- runners over stored tables
 
 
