@@ -428,6 +428,28 @@ WHERE strpos(value, chr(9)) = 0
    OR TRY_CAST(substr(value, strpos(value, chr(9)) + 1) AS BIGINT) IS NULL
 """
 
+ERROR_BURST_TEMPLATES = PARSED + """,
+errs AS (
+  SELECT file_host AS host, log_date, time_ns, line_id, regexp_replace(message, '[0-9]+', '<N>', 'g') AS template,
+         lag(time_ns) OVER (PARTITION BY file_host, log_date ORDER BY time_ns, line_id) AS prev
+  FROM parsed JOIN files USING (file_id)
+  WHERE n_tokens >= 3 AND level = 'ERROR' AND time_ns IS NOT NULL AND log_date IS NOT NULL),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR time_ns - prev > 10000000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY host, log_date ORDER BY time_ns, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM errs),
+bursts AS (
+  SELECT host, log_date, burst, min(time_ns) AS start_ns, count(*) AS errors FROM numbered
+  GROUP BY 1, 2, 3 HAVING count(*) >= 5),
+per_template AS (
+  SELECT b.host, b.log_date, b.start_ns, b.errors, n.template, count(*) AS n
+  FROM numbered n JOIN bursts b USING (host, log_date, burst) GROUP BY 1, 2, 3, 4, 5)
+SELECT host, log_date, start_ns, errors,
+       CAST(row_number() OVER (PARTITION BY host, log_date, start_ns ORDER BY n DESC, template NULLS LAST) AS INTEGER) AS rank,
+       template, n
+FROM per_template QUALIFY rank <= 3
+"""
+
 STATEMENTS = {
     "level_counts_in_window": LEVEL_COUNTS_IN_WINDOW,
     "busiest_error_seconds": BUSIEST_ERROR_SECONDS,
@@ -485,4 +507,5 @@ STATEMENTS = {
     "host_silence_gaps": HOST_SILENCE_GAPS,
     "saved_count_quarantine": SAVED_COUNT_QUARANTINE,
     "level_counts_by_app": LEVEL_COUNTS_BY_APP,
+    "error_burst_templates": ERROR_BURST_TEMPLATES,
 }
