@@ -39,7 +39,7 @@ STANDARD_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")
 # identifiers (ASCII letters, digits, _ and $, not starting with a digit)
 # whose last part ends in Exception or Error.
 EXCEPTION_NAME = (
-    r"(?<![A-Za-z0-9_$.])(?:[A-Za-z_$][A-Za-z0-9_$]*\.)*"
+    r"(?<![A-Za-z0-9_$])(?<![A-Za-z0-9_$]\.)(?:[A-Za-z_$][A-Za-z0-9_$]*\.)*"
     r"(?:[A-Za-z_$][A-Za-z0-9_$]*)?(?:Exception|Error)(?![A-Za-z0-9_$]|\.[A-Za-z_$])"
 )
 

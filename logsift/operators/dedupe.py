@@ -48,13 +48,14 @@ def one_row_per_line(df: DataFrame) -> bool:
 def once_per_line(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Keep one row per ``line_id`` of the projected columns ``keep``.
 
-    ``keep`` must hold only fields that are functions of ``line_id``. Rows of
+    ``keep`` must hold only fields that are functions of ``line_id``, and ``df`` no
+    copies without text: then a distinct of all columns, which hashes, does. Rows of
     the parsed table are already one per line and pass without a shuffle.
     """
     cols = ["line_id", *[c for c in keep if c != "line_id"]]
     if one_row_per_line(df):
         return df.select(*cols)
-    return df.select(*cols).dropDuplicates(["line_id"])
+    return df.select(*cols).distinct()
 
 
 def count_lines(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -64,9 +65,10 @@ def count_lines(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFram
     first step needs rows clustered by (line_id, keys): input already hashed
     by line_id satisfies that with no shuffle, and otherwise the shuffle is
     spread over line ids, so one hot key (a level, a host) never lands in a
-    single task. The count per key is partial on the map side.
+    single task. The count per key is partial on the map side. Rows without a
+    ``line_id`` (plain text files) and rows of the parsed table count once each.
     """
-    if one_row_per_line(df):
+    if one_row_per_line(df) or "line_id" not in df.columns:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     per_line = df.select("line_id", *keys).distinct()
     return per_line.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

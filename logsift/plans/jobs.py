@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.params import positive_int
+from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE
 from logsift.plans import reports
 from logsift.plans.quality import quarantine
 from logsift.session import work_path
@@ -33,6 +34,9 @@ def run_busiest_error_seconds(spark: SparkSession, root: str) -> DataFrame:
     return busiest_error_seconds_via_saved_counts(tables.log_lines(spark, root), counts_path)
 
 
+# Why a line cannot feed a report; the others need all three.
+UNREADABLE = {"level_counts": (NO_LEVEL,), "longest_message_by_level": (NO_LEVEL, NO_MESSAGE)}
+
 REPORTS = {
     "level_counts_in_window": ("level", "n"),
     "busiest_error_seconds": ("bucket", "n"),
@@ -57,7 +61,8 @@ def write_report_job(
     ``busiest_error_seconds`` saves its unranked counts at ``counts_path`` and
     writes ``bucket,n`` in rank order. With ``shards``, level counts are
     written one output per shard. The malformed lines go to
-    ``quarantine_path`` as a Parquet table when it is given.
+    ``quarantine_path`` as a Parquet table when it is given: exactly those that the report left out
+    as unreadable.
     """
     if report not in REPORTS:
         raise ValueError(f"unknown report {report!r}; one of {sorted(REPORTS)}")
@@ -76,4 +81,5 @@ def write_report_job(
         df = getattr(reports, report)(log_lines, **params)
         write_report(df, out_path, key, value)
     if quarantine_path is not None:
-        quarantine(log_lines).write.mode("errorifexists").parquet(quarantine_path)
+        reasons = UNREADABLE.get(report, (NO_LEVEL, NO_MESSAGE, BAD_TIME))
+        quarantine(log_lines, reasons).write.mode("errorifexists").parquet(quarantine_path)

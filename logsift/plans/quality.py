@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
 from logsift.operators.dedupe import distinct_lines
-from logsift.operators.parse import NO_LEVEL, malformed_reason, parse_lines
+from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE, malformed_reason, parse_lines
 from logsift.sources import tables
 from logsift.sources.text import split_count_line
 
@@ -19,16 +19,23 @@ BAD_END = "bad_end"
 BAD_REDUCERS = "bad_reducers"
 
 
-def quarantine(log_lines: DataFrame) -> DataFrame:
-    """Lines the windowed report cannot read: (line_id, value, reason).
+def quarantine(log_lines: DataFrame, reasons: tuple[str, ...] = (NO_LEVEL, NO_MESSAGE, BAD_TIME)) -> DataFrame:
+    """Lines a report cannot read: (line_id, value, reason), by default those of the windowed report.
 
-    reason is the first of no_level (under 3 tokens, NULL included),
+    ``reasons`` are those that stop a line from feeding the report. In plain text files, which have no
+    line_id, each row is a line of its own.
+
+    The reason is the first of no_level (under 3 tokens, NULL included),
     no_message (under 6) and bad_time (token 0 not a time of day). A line's
     text is the non-NULL text of any delivery, so a NULL copy of a line that
     arrived with text elsewhere is not malformed. The shuffle carries the id
     and two flags per delivery, and the text only for malformed ones.
     """
-    parsed = parse_lines(log_lines.select("line_id", "value")).withColumn("reason", malformed_reason())
+    stops = lambda reason: F.when(reason.isin(*reasons), reason)
+    if "line_id" not in log_lines.columns:
+        rows = parse_lines(log_lines.select("value")).select(F.lit(None).cast("long").alias("line_id"), "value", stops(malformed_reason()).alias("reason"))
+        return rows.filter(F.col("reason").isNotNull())
+    parsed = parse_lines(log_lines.select("line_id", "value")).withColumn("reason", stops(malformed_reason()))
     has_text = F.col("value").isNotNull()
     per_line = parsed.groupBy("line_id").agg(
         F.max(has_text & F.col("reason").isNull()).alias("ok"),

@@ -42,7 +42,9 @@ def _parsed(log_lines: DataFrame, *extra: str, with_message: bool = False) -> Da
     # raw deliveries are narrowed to what the parse needs first.
     if is_parsed(log_lines):
         return parse_lines(log_lines, with_message=with_message)
-    return parse_lines(log_lines.select("line_id", "value", *extra), with_message=with_message)
+    # Lines of plain text files have no line_id: each row is a line of its own.
+    ids = ["line_id"] if "line_id" in log_lines.columns else []
+    return parse_lines(log_lines.select(*ids, "value", *extra), with_message=with_message)
 
 
 def in_window(lo_ns: int, hi_ns: int, time_ns: str = "time_ns") -> Column:
@@ -128,7 +130,7 @@ def level_counts_by_interval(
     parsed = _parsed(log_lines)
     hits = parsed.filter(well_formed_timed() & matches(pattern))
     ids = F.array(*[F.when(in_window(lo, hi), F.lit(i)) for i, lo, hi in specs if lo < hi]) if specs else F.array()
-    exploded = hits.select("line_id", "level", F.explode(F.array_compact(ids)).alias("interval_id"))
+    exploded = hits.select(*[c for c in hits.columns if c == "line_id"], "level", F.explode(F.array_compact(ids.cast("array<string>"))).alias("interval_id"))
     return count_lines(exploded, ["interval_id", "level"]).select("interval_id", "level", "n")
 
 

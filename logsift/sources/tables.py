@@ -7,6 +7,7 @@ lets column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 LOG_LINES = "log_lines"
 LOG_FILES = "log_files"
@@ -36,26 +37,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores over all of them.
-
-    Parsing is CPU-bound, so a small table stored as a few row groups would
-    leave cores idle. Only inputs with fewer splits than cores are
-    repartitioned, which bounds the extra shuffle to small inputs; a large
-    table already has many more splits than cores and is read as it is.
-    Hashing on line_id (rather than round-robin, which sorts every row first
-    to stay deterministic) is cheaper and lets a later aggregation keyed by
-    line_id alone reuse the partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "line_id")
-    return df
-
-
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered lines, spread over all cores when the table is small."""
-    return spread_small_input(read_table(spark, root, LOG_LINES))
+    return read_table(spark, root, LOG_LINES)
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +61,15 @@ def incident_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, INCIDENT_LABELS)
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table partitioned by host names as text: host `0042` must not become the number 42."""
+    found = spark.read.parquet(path).schema
+    for field in found:
+        if field.name in ("host", "part_host"):
+            field.dataType = StringType()
+    return spark.read.schema(found).parquet(path)
+
+
 def parsed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The stored parsed table (one row per line_id), as written by the storage jobs.
 
@@ -85,4 +77,4 @@ def parsed_lines(spark: SparkSession, path: str) -> DataFrame:
     the parsed columns they use, prune by the (log_date, host) partitions
     when filtered on them, and skip both the parse and the deduplication.
     """
-    return spark.read.parquet(path)
+    return read_partitioned(spark, path)

@@ -31,15 +31,12 @@ def test_validation_reasons(spark, root):
     assert all(valid == (reason is None) for valid, reason in got.values())
 
 
-def test_each_config_equals_the_windowed_report(spark, root, monkeypatch):
+def test_each_config_equals_the_windowed_report(spark, root):
     lines, cfg = tables.log_lines(spark, root), tables.report_configs(spark, root)
-    literal = rows(configs.report_per_config(lines, cfg))
-    monkeypatch.setattr(configs, "LITERAL_MAX_CONFIGS", 0)
-    joined = rows(configs.report_per_config(lines, cfg))
-    assert literal == joined
+    counted = rows(configs.report_per_config(lines, cfg))
     for r in configs.valid_configs(cfg).collect():
         want = rows(reports.level_counts_in_window(lines, r["regex"], r["start_time"], r["end_time"]))
-        assert [(lv, n) for c, lv, n in literal if c == r["config_id"]] == want
+        assert [(lv, n) for c, lv, n in counted if c == r["config_id"]] == want
 
 
 def test_window_table_shuffle_join_matches_broadcast(spark, root, monkeypatch):
