@@ -84,7 +84,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     length = np.minimum(WINDOW, offsets[owner + 1] - starts)
     at = starts + np.arange(WINDOW)[:, None]
     inside = np.arange(WINDOW)[:, None] < length
-    return np.where(inside, data[np.minimum(at, max(len(data) - 1, 0))] if len(data) else 0, 256).astype(np.int16), owner, length
+    return np.where(inside, data[np.minimum(at, max(len(data) - 1, 0))] if len(data) else np.uint8(0), np.int16(256)), owner, length
 
 
 def train(rows: list[tuple[str, str]], hidden: int = 8, steps: int = 300, batch: int = 192, rate: float = 0.02, seed: int = 7) -> Model:

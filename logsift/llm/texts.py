@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -36,7 +36,7 @@ def some_rows(frame: DataFrame, count: int) -> DataFrame:
     return frame.orderBy(F.xxhash64("doc_id"), *frame.columns).limit(count)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `limit` bytes of `column`, or a single longer row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -65,16 +65,20 @@ def map_texts(
     schema = T.StructType([frame.schema[c] for c in keep] + list(T._parse_datatype_string(fields)))
     arrow = to_arrow_schema(schema)
     n = len(keep)
+    # A text that passes through anyway is sent to Python once, not twice.
+    read = [] if text in keep else [frame[text].alias("_text")]
+    at = n if read else keep.index(text)
+    first = n + len(read)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for part in slices(batches, "_text"):
-            made = compute(part.column("_text"), *(part.column(n + 1 + i) for i in range(len(also))))
+        for part in slices(batches, at):
+            made = compute(part.column(at), *(part.column(first + i) for i in range(len(also))))
             columns = [part.column(i).cast(arrow.field(i).type) for i in range(n)]
             columns += [pa.array(made[f.name], type=f.type) for f in list(arrow)[n:]]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return frame.select(*keep, frame[text].alias("_text"), *also).mapInArrow(run, schema)
+    return frame.select(*keep, *read, *also).mapInArrow(run, schema)
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str, least: int = 0) -> Iterator[tuple[pa.Table, np.ndarray]]:
