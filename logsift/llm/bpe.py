@@ -27,7 +27,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 NEVER = 1 << 30
 SIDE_BY_SIDE = 48  # words of up to so many bytes are merged together
-CACHED_WORDS = 400_000  # words remembered by a Python worker; the memory is emptied when full
+CACHED_WORDS = 200_000  # words remembered by a Python worker; the memory is emptied when full
 
 
 def _byte_letters() -> dict[str, int]:
