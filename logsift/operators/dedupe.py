@@ -72,3 +72,13 @@ def count_lines(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFram
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     per_line = df.select("line_id", *keys).distinct()
     return per_line.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def with_text(rows: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Add ``value``, the text of each row's line, or NULL if no delivery has one.
+
+    ``rows`` are the few lines a report ends up with, so that ranking, counting and ordering
+    never carry text: the log's side of this join is the only place where it moves.
+    """
+    deliveries = rows.join(log_lines.select("line_id", "value"), "line_id")
+    return deliveries.groupBy(*rows.columns).agg(F.any_value("value", True).alias("value"))

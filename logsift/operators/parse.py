@@ -91,6 +91,18 @@ def parse_lines(lines: DataFrame, value_col: str = "value", with_message: bool =
     return split.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
 
 
+def parsed_fields(log_lines: DataFrame, *extra: str, with_message: bool = False) -> DataFrame:
+    """The parsed fields of delivered lines, plain text lines or the stored parsed table.
+
+    The stored table passes whole (column pruning keeps what is read); other lines are first
+    narrowed to ``line_id`` (plain text has none), ``value`` and ``extra``.
+    """
+    if is_parsed(log_lines):
+        return parse_lines(log_lines, with_message=with_message)
+    ids = ["line_id"] if "line_id" in log_lines.columns else []
+    return parse_lines(log_lines.select(*ids, "value", *extra), with_message=with_message)
+
+
 def malformed_reason(n_tokens: str | Column = "n_tokens", time_ns: str | Column = "time_ns") -> Column:
     """First reason a line cannot feed the windowed report, NULL when well formed."""
     n = F.col(n_tokens) if isinstance(n_tokens, str) else n_tokens

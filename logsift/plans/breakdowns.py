@@ -14,22 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from logsift.functions import logline as L
+from logsift.functions.params import positive_int
 from logsift.operators.dedupe import count_lines, once_per_line
 from logsift.operators.files import BROADCAST_MAX_FILES, join_files
-from logsift.operators.parse import NEEDS_LEVEL, NEEDS_LOGGER, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
+from logsift.operators.parse import NEEDS_LEVEL, NEEDS_LOGGER, NEEDS_MESSAGE, has_tokens, parsed_fields, well_formed_timed
 from logsift.operators.topk import top_k_per_group
 from logsift.plans import reports
 from logsift.sources import tables
 
 
-def _parsed(log_lines: DataFrame, *extra: str, with_message: bool = False) -> DataFrame:
-    # The stored parsed table passes whole (column pruning keeps what is read);
-    # raw deliveries are narrowed to what the parse needs first.
-    if is_parsed(log_lines):
-        return parse_lines(log_lines, with_message=with_message)
-    return parse_lines(log_lines.select("line_id", "value", *extra), with_message=with_message)
-
-
 def _per_file_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     return count_lines(df, ["file_id", *keys])
 
@@ -44,14 +37,14 @@ def _by_file_attribute(per_file: DataFrame, log_files: DataFrame, attr: str, key
 
 def level_counts_by_host(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(host, level, n); host is the manifest's, lower-cased and trimmed (NULL if the file is unlisted)."""
-    per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
+    per_file = _per_file_counts(parsed_fields(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
     out = _by_file_attribute(per_file, log_files, "file_host", ["level"])
     return out.select(F.col("file_host").alias("host"), "level", "n")
 
 
 def level_counts_by_app(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(app, level, n): lines per application named in the manifest; unlisted files count under NULL."""
-    per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
+    per_file = _per_file_counts(parsed_fields(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
     apps = log_files.select("file_id", "app")
     if log_files.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
         apps = F.broadcast(apps)
@@ -61,7 +54,7 @@ def level_counts_by_app(log_lines: DataFrame, log_files: DataFrame) -> DataFrame
 
 def level_counts_by_day(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """(log_date, level, n); the day is the file's log_date (NULL for live or unlisted files)."""
-    per_file = _per_file_counts(_parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
+    per_file = _per_file_counts(parsed_fields(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL)), ["level"])
     return _by_file_attribute(per_file, log_files, "log_date", ["level"]).select("log_date", "level", "n")
 
 
@@ -85,13 +78,13 @@ def day_over_day_level_change(log_lines: DataFrame, log_files: DataFrame) -> Dat
 
 def hourly_level_heatmap(log_lines: DataFrame) -> DataFrame:
     """(hour, level, n) over all dates; lines need 3 tokens and a valid time."""
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_LEVEL) & F.col("time_ns").isNotNull())
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_LEVEL) & F.col("time_ns").isNotNull())
     return count_lines(parsed.withColumn("hour", L.hour_of("time_ns")), ["hour", "level"]).select("hour", "level", "n")
 
 
 def level_counts_by_logger(log_lines: DataFrame) -> DataFrame:
     """(logger, level, n); lines need 4 tokens, shifted lines count as written."""
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_LOGGER))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_LOGGER))
     return count_lines(parsed, ["logger", "level"]).select("logger", "level", "n")
 
 
@@ -117,7 +110,7 @@ def thread_activity(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     first_time and last_time are the time texts of the smallest and largest
     valid time; on equal times the smaller text is kept.
     """
-    parsed = _parsed(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL))
+    parsed = parsed_fields(log_lines, "file_id").filter(has_tokens(NEEDS_LEVEL))
     lines = once_per_line(parsed, ["file_id", "thread", "level", "time_ns", "time_text"])
     timed = F.col("time_ns").isNotNull()
     per_file = lines.groupBy("file_id", "thread").agg(
@@ -153,7 +146,7 @@ def busiest_error_seconds_by_date(
     from logsift.functions.params import check_java_regex
 
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines, "file_id")
+    parsed = parsed_fields(log_lines, "file_id")
     hits = parsed.filter(well_formed_timed() & (F.col("level") == "ERROR") & reports.matches(pattern))
     per_file = _per_file_counts(hits.withColumn("bucket", L.second_bucket("time_text")), ["bucket"])
     daily = _by_file_attribute(per_file, log_files, "log_date", ["bucket"])
@@ -169,24 +162,28 @@ def pattern_hit_rate_by_level(log_lines: DataFrame, pattern: str = reports.DEFAU
     from logsift.functions.params import check_java_regex
 
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_MESSAGE))
     lines = once_per_line(parsed.withColumn("hit", reports.matches(pattern)), ["level", "hit"])
     out = lines.groupBy("level").agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("hit"), 1)).alias("matching"))
     return out.select("level", "lines", "matching", (F.col("matching") / F.col("lines")).alias("rate"))
 
 
 def message_template_counts(log_lines: DataFrame) -> DataFrame:
-    """(level, template, n, distinct_hosts): messages with ASCII digit runs masked as <N>."""
-    parsed = _parsed(log_lines, "host", with_message=True).filter(has_tokens(NEEDS_MESSAGE))
-    lines = once_per_line(parsed.withColumn("template", L.template("message")), ["level", "template", "host"])
-    return lines.groupBy("level", "template").agg(
+    """(level, template, n, distinct_hosts): messages with ASCII digit runs masked as <N>.
+
+    Lines are counted by a 128-bit hash of their template; each template's text moves once per task.
+    """
+    parsed = parsed_fields(log_lines, "host", with_message=True).filter(has_tokens(NEEDS_MESSAGE))
+    masked = parsed.withColumn("template", L.template("message")).withColumn("key", F.md5("template"))
+    counts = once_per_line(masked, ["level", "key", "host"]).groupBy("level", "key").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("host").alias("distinct_hosts")
     )
+    return counts.join(masked.select("key", "template").distinct(), "key").select("level", "template", "n", "distinct_hosts")
 
 
 def top_error_templates(log_lines: DataFrame, log_files: DataFrame, k: int = 10) -> DataFrame:
     """(log_date, rank, template, n): the k most frequent ERROR templates of each dated day."""
-    parsed = _parsed(log_lines, "file_id", with_message=True)
+    parsed = parsed_fields(log_lines, "file_id", with_message=True)
     errors = parsed.filter(has_tokens(NEEDS_MESSAGE) & (F.col("level") == "ERROR"))
     per_file = _per_file_counts(errors.withColumn("template", L.template("message")), ["template"])
     daily = _by_file_attribute(per_file, log_files, "log_date", ["template"], how="inner").filter(
@@ -198,15 +195,17 @@ def top_error_templates(log_lines: DataFrame, log_files: DataFrame, k: int = 10)
 
 def longest_messages_top_k(log_lines: DataFrame, k: int = 5) -> DataFrame:
     """(level, rank, line_id, msg_len, msg_token): per level the k longest message tokens."""
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE))
-    lines = once_per_line(parsed.withColumn("msg_len", L.utf16_length("msg_token")), ["level", "msg_len", "msg_token"])
-    ranked = top_k_per_group(lines, ["level"], [F.col("msg_len").desc(), F.col("line_id").asc()], k, salt="line_id")
-    return ranked.select("level", "rank", "line_id", "msg_len", "msg_token")
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_MESSAGE))
+    # Copies of a line share its dense rank, so each task keeps its k longest before anything is
+    # shuffled, and copies collapse among those few.
+    longest = Window.partitionBy("level").orderBy(F.col("msg_len").desc(), F.col("line_id").asc())
+    ranked = parsed.withColumn("msg_len", L.utf16_length("msg_token")).withColumn("rank", F.dense_rank().over(longest))
+    return ranked.filter(F.col("rank") <= positive_int(k, "k")).select("level", "rank", "line_id", "msg_len", "msg_token").distinct()
 
 
 def nonstandard_levels(log_lines: DataFrame) -> DataFrame:
     """(level, n, example_line_id, case_variant) for level texts outside the five standard ones."""
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_LEVEL) & ~F.col("level").isin(*L.STANDARD_LEVELS))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_LEVEL) & ~F.col("level").isin(*L.STANDARD_LEVELS))
     out = parsed.groupBy("level").agg(
         F.count_distinct("line_id").alias("n"), F.min("line_id").alias("example_line_id")
     )
@@ -215,7 +214,7 @@ def nonstandard_levels(log_lines: DataFrame) -> DataFrame:
 
 def message_length_histogram(log_lines: DataFrame) -> DataFrame:
     """(level, bucket_lo, n): message token lengths in power-of-two buckets [2^i, 2^(i+1))."""
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_MESSAGE))
     msg_len = L.utf16_length("msg_token")
     # 2 ** (number of binary digits - 1), exact in integers.
     bucket = F.pow(F.lit(2), F.length(F.conv(msg_len.cast("string"), 10, 2)) - 1).cast("long")

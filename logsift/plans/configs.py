@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logsift.functions import logline as L
 from logsift.functions.params import check_java_regex
 from logsift.operators.dedupe import count_lines
-from logsift.operators.parse import parse_lines, well_formed_timed
+from logsift.operators.parse import parsed_fields, well_formed_timed
 from logsift.plans import reports
 from logsift.plans.quality import valid_configs, validate_report_configs
 from logsift.sources import tables
@@ -25,6 +25,8 @@ NANOS_PER_MINUTE = 60 * L.NANOS_PER_SECOND
 
 # Largest expanded interval table (interval x minute rows) sent whole to every task.
 BROADCAST_MAX_INTERVAL_MINUTES = 2_000_000
+# Parts that the lines of one minute are split into when the interval table is joined by a shuffle.
+MINUTE_PARTS = 64
 
 SELECTORS = {"1": "level_counts_in_window", "2": "busiest_error_seconds", "3": "level_counts", "4": "longest_message_by_level"}
 
@@ -40,12 +42,19 @@ def expand_to_minutes(intervals: DataFrame) -> DataFrame:
 
 
 def join_intervals(lines: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pairs of (line, interval) with lo < time < hi, via an equi-join on the minute."""
+    """Pairs of (line, interval) with lo < time < hi, via an equi-join on the minute.
+
+    A day has only 1,440 minutes, so a shuffled join splits each minute's lines into parts by
+    ``line_id`` and meets every part with a copy of the minute's intervals.
+    """
     expanded = expand_to_minutes(intervals)
+    keyed, on = lines.withColumn("minute", _minute("time_ns")), ["minute"]
     if expanded.limit(BROADCAST_MAX_INTERVAL_MINUTES + 1).count() <= BROADCAST_MAX_INTERVAL_MINUTES:
         expanded = F.broadcast(expanded)
-    keyed = lines.withColumn("minute", _minute("time_ns"))
-    joined = keyed.join(expanded, "minute")
+    else:
+        keyed, on = keyed.withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(MINUTE_PARTS))), ["minute", "part"]
+        expanded = expanded.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(MINUTE_PARTS - 1).cast("long"))))
+    joined = keyed.join(expanded, on)
     return joined.filter((F.col("time_ns") > F.col("lo_ns")) & (F.col("time_ns") < F.col("hi_ns")))
 
 
@@ -75,7 +84,7 @@ def level_counts_by_window_table(
         L.time_of_day_ns("start_time").alias("lo_ns"),
         L.time_of_day_ns("end_time").alias("hi_ns"),
     ).filter(F.col("lo_ns").isNotNull() & F.col("hi_ns").isNotNull())
-    parsed = parse_lines(log_lines.select("line_id", "value"))
+    parsed = parsed_fields(log_lines)
     hits = parsed.filter(well_formed_timed() & reports.matches(pattern)).select("line_id", "level", "time_ns")
     pairs = join_intervals(hits, windows)
     return count_lines(pairs, ["window_id", "set_name", "level"]).select("window_id", "set_name", "level", "n")
@@ -90,7 +99,7 @@ def report_per_config(log_lines: DataFrame, report_configs: DataFrame) -> DataFr
     Invalid configurations give no rows (see :func:`config_problems`).
     """
     configs = valid_configs(report_configs)
-    parsed = parse_lines(log_lines.select("line_id", "value")).filter(well_formed_timed())
+    parsed = parsed_fields(log_lines).filter(well_formed_timed())
     pairs = join_intervals(parsed.select("line_id", "level", "time_ns", "msg_token"), configs)
     pairs = pairs.filter(F.regexp(F.col("msg_token"), F.col("regex")))
     return count_lines(pairs, ["config_id", "level"]).select(F.col("config_id").cast("long"), "level", "n")

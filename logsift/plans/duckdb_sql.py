@@ -410,13 +410,16 @@ SELECT exception, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM
 GROUP BY exception
 """
 
-HOST_SILENCE_GAPS = PARSED + """
-SELECT host, log_date, printf('%02d:%02d', (prev + 1) // 60, (prev + 1) % 60) AS silent_from,
-       printf('%02d:%02d', (m - 1) // 60, (m - 1) % 60) AS silent_to, m - prev - 1 AS minutes FROM (
-  SELECT host, log_date, m, lag(m) OVER (PARTITION BY host, log_date ORDER BY m) AS prev FROM (
-    SELECT DISTINCT file_host AS host, log_date, time_ns // 60000000000 AS m FROM parsed JOIN files USING (file_id)
-    WHERE n_tokens >= 3 AND time_ns IS NOT NULL AND log_date IS NOT NULL))
-WHERE m - prev - 1 >= 30
+HOST_SILENCE_GAPS = PARSED + """,
+active AS (
+  SELECT DISTINCT file_host AS host, log_date + to_minutes(time_ns // 60000000000) AS m FROM parsed JOIN files USING (file_id)
+  WHERE n_tokens >= 3 AND time_ns IS NOT NULL AND log_date IS NOT NULL),
+gaps AS (
+  SELECT host, m, lead(m) OVER (PARTITION BY host ORDER BY m) AS following,
+         coalesce(following, (SELECT max(m) FROM active) + INTERVAL 1 MINUTE) AS until FROM active)
+SELECT host, m + INTERVAL 1 MINUTE AS silent_from, until - INTERVAL 1 MINUTE AS silent_to,
+       date_diff('minute', m, until) - 1 AS minutes, following IS NOT NULL AS ended
+FROM gaps WHERE date_diff('minute', m, until) - 1 >= 30
 """
 
 SAVED_COUNT_QUARANTINE = r"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
 from logsift.operators.dedupe import distinct_lines
-from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE, malformed_reason, parse_lines
+from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE, malformed_reason, parsed_fields
 from logsift.sources import tables
 from logsift.sources.text import split_count_line
 
@@ -33,9 +33,9 @@ def quarantine(log_lines: DataFrame, reasons: tuple[str, ...] = (NO_LEVEL, NO_ME
     """
     stops = lambda reason: F.when(reason.isin(*reasons), reason)
     if "line_id" not in log_lines.columns:
-        rows = parse_lines(log_lines.select("value")).select(F.lit(None).cast("long").alias("line_id"), "value", stops(malformed_reason()).alias("reason"))
+        rows = parsed_fields(log_lines).select(F.lit(None).cast("long").alias("line_id"), "value", stops(malformed_reason()).alias("reason"))
         return rows.filter(F.col("reason").isNotNull())
-    parsed = parse_lines(log_lines.select("line_id", "value")).withColumn("reason", stops(malformed_reason()))
+    parsed = parsed_fields(log_lines).withColumn("reason", stops(malformed_reason()))
     has_text = F.col("value").isNotNull()
     per_line = parsed.groupBy("line_id").agg(
         F.max(has_text & F.col("reason").isNull()).alias("ok"),
@@ -125,11 +125,16 @@ def saved_count_quarantine(saved_counts: DataFrame) -> DataFrame:
 
 
 def write_ranked_saved_counts(saved_counts: DataFrame, path: str) -> None:
-    """Write each run's ranked lines as ``bucket,n`` text under ``path/run_id=<id>``."""
-    ranked = parse_saved_counts(saved_counts).filter("ok")
+    """Write each run's ranked lines as ``bucket,n`` text under ``path/run_id=<id>``.
+
+    Rows are range-partitioned in rank order, so a large run spans several files whose names keep the order.
+    """
+    order = [F.col("run_id"), F.col("n").desc(), F.col("bucket").asc()]
     (
-        ranked.repartition("run_id")
-        .sortWithinPartitions("run_id", F.col("n").desc(), F.col("bucket").asc())
+        parse_saved_counts(saved_counts)
+        .filter("ok")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .select("run_id", F.concat_ws(",", "bucket", F.col("n").cast("string")).alias("value"))
         .write.mode("errorifexists")
         .partitionBy("run_id")

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from logsift.functions import logline as L
 from logsift.functions.params import check_java_regex, positive_int, time_of_day_ns
 from logsift.operators.dedupe import count_lines
-from logsift.operators.parse import NEEDS_LEVEL, NEEDS_MESSAGE, has_tokens, is_parsed, parse_lines, well_formed_timed
+from logsift.operators.parse import NEEDS_LEVEL, NEEDS_MESSAGE, has_tokens, parsed_fields, well_formed_timed
 from logsift.sources import tables
 
 # Default parameters: the regex, the exclusive time-of-day window and the number of output shards.
@@ -37,16 +37,6 @@ DEFAULT_INTERVALS = (
 )
 
 
-def _parsed(log_lines: DataFrame, *extra: str, with_message: bool = False) -> DataFrame:
-    # The stored parsed table passes whole (column pruning keeps what is read);
-    # raw deliveries are narrowed to what the parse needs first.
-    if is_parsed(log_lines):
-        return parse_lines(log_lines, with_message=with_message)
-    # Lines of plain text files have no line_id: each row is a line of its own.
-    ids = ["line_id"] if "line_id" in log_lines.columns else []
-    return parse_lines(log_lines.select(*ids, "value", *extra), with_message=with_message)
-
-
 def in_window(lo_ns: int, hi_ns: int, time_ns: str = "time_ns") -> Column:
     """Predicate lo < time < hi, both bounds exclusive (lo >= hi selects nothing)."""
     return (F.col(time_ns) > F.lit(lo_ns)) & (F.col(time_ns) < F.lit(hi_ns))
@@ -93,14 +83,14 @@ def level_counts_in_window(
     """
     lo, hi = time_of_day_ns(start), time_of_day_ns(end)
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines, with_message=message_col == "message")
+    parsed = parsed_fields(log_lines, with_message=message_col == "message")
     hits = keep(parsed, well_formed_timed(), in_window(lo, hi) & matches(pattern, message_col), on_malformed)
     return count_lines(hits, ["level"])
 
 
 def level_counts(log_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Lines per level over the whole log: (level, n). A line needs 3 tokens."""
-    parsed = _parsed(log_lines)
+    parsed = parsed_fields(log_lines)
     return count_lines(keep(parsed, has_tokens(NEEDS_LEVEL), F.lit(True), on_malformed), ["level"])
 
 
@@ -127,7 +117,7 @@ def level_counts_by_interval(
     """
     check_java_regex(log_lines.sparkSession, pattern)
     specs = [(str(i), time_of_day_ns(s), time_of_day_ns(e)) for i, s, e in intervals]
-    parsed = _parsed(log_lines)
+    parsed = parsed_fields(log_lines)
     hits = parsed.filter(well_formed_timed() & matches(pattern))
     ids = F.array(*[F.when(in_window(lo, hi), F.lit(i)) for i, lo, hi in specs if lo < hi]) if specs else F.array()
     exploded = hits.select(*[c for c in hits.columns if c == "line_id"], "level", F.explode(F.array_compact(ids.cast("array<string>"))).alias("interval_id"))
@@ -140,7 +130,7 @@ def level_counts_by_interval(
 def error_second_counts(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN, on_malformed: str = "drop") -> DataFrame:
     """Unranked (bucket, n): ERROR lines with a match per time text before its '.'."""
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines)
+    parsed = parsed_fields(log_lines)
     hits = keep(parsed, well_formed_timed(), (F.col("level") == "ERROR") & matches(pattern), on_malformed)
     return count_lines(hits.withColumn("bucket", L.second_bucket("time_text")), ["bucket"])
 
@@ -160,7 +150,7 @@ def busiest_error_intervals(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN
     positive_int(width_seconds, "width_seconds")
     check_java_regex(log_lines.sparkSession, pattern)
     width_ns = width_seconds * L.NANOS_PER_SECOND
-    parsed = _parsed(log_lines)
+    parsed = parsed_fields(log_lines)
     hits = parsed.filter(well_formed_timed() & (F.col("level") == "ERROR") & matches(pattern))
     start_s = L.idiv("time_ns", width_ns) * width_seconds
     counts = count_lines(hits.withColumn("bucket", L.format_hms(start_s)), ["bucket"])
@@ -187,21 +177,21 @@ def longest_message_by_level(log_lines: DataFrame, on_malformed: str = "drop") -
     A maximum is the same with or without redeliveries, so this plan has no
     deduplication: one partial aggregate per task and a tiny shuffle.
     """
-    parsed = keep(_parsed(log_lines), has_tokens(NEEDS_MESSAGE), F.lit(True), on_malformed)
+    parsed = keep(parsed_fields(log_lines), has_tokens(NEEDS_MESSAGE), F.lit(True), on_malformed)
     return parsed.groupBy("level").agg(F.max(L.utf16_length("msg_token")).alias("max_len"))
 
 
 def longest_matching_message(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per level, the longest message token holding a match: (level, max_len)."""
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE) & matches(pattern))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_MESSAGE) & matches(pattern))
     return parsed.groupBy("level").agg(F.max(L.utf16_length("msg_token")).alias("max_len"))
 
 
 def longest_pattern_instance(log_lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per level, the longest single match and the longest message reaching it: (level, match_len, msg_len)."""
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines).filter(has_tokens(NEEDS_MESSAGE) & matches(pattern))
+    parsed = parsed_fields(log_lines).filter(has_tokens(NEEDS_MESSAGE) & matches(pattern))
     found = F.regexp_extract_all("msg_token", F.lit(pattern), 0)
     match_len = F.array_max(F.transform(found, lambda m: L.utf16_length(m)))
     best = parsed.groupBy("level").agg(
@@ -226,7 +216,7 @@ def pattern_instance_counts(
     """
     lo, hi = time_of_day_ns(start), time_of_day_ns(end)
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines).filter(well_formed_timed() & in_window(lo, hi))
+    parsed = parsed_fields(log_lines).filter(well_formed_timed() & in_window(lo, hi))
     found = parsed.select(
         "line_id", "level", F.posexplode(F.regexp_extract_all("msg_token", F.lit(pattern), 0)).alias("pos", "instance")
     ).filter(F.col("instance") != "")
@@ -253,7 +243,7 @@ def search_log_lines(
     from logsift.operators.files import join_files
 
     check_java_regex(log_lines.sparkSession, pattern)
-    parsed = _parsed(log_lines, "file_id", "line_no")
+    parsed = parsed_fields(log_lines, "file_id", "line_no")
     cond = well_formed_timed() & matches(pattern)
     if start is not None:
         cond = cond & (F.col("time_ns") > F.lit(time_of_day_ns(start)))
