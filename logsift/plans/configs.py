@@ -10,7 +10,7 @@ size and shuffle-joined above it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import logline as L
@@ -19,7 +19,6 @@ from logsift.operators.dedupe import count_lines
 from logsift.operators.parse import parsed_fields, well_formed_timed
 from logsift.plans import reports
 from logsift.plans.quality import valid_configs, validate_report_configs
-from logsift.sources import tables
 
 NANOS_PER_MINUTE = 60 * L.NANOS_PER_SECOND
 
@@ -129,38 +128,14 @@ def load_config(report_configs: DataFrame, config_id: int) -> dict:
     return {"pattern": r["regex"], "start": r["start_time"], "end": r["end_time"], "shards": r["reducers"]}
 
 
-def run_selected(log_lines: DataFrame, report_configs: DataFrame, selector: str, config_id: int) -> DataFrame:
-    """Run report 1 to 4 chosen by ``selector`` (anything else runs level counts): (key, value).
-
-    The configuration is checked before the log is read.
-    """
-    cfg = load_config(report_configs, config_id)
+def selected(report_configs: DataFrame, selector: str, config_id: int) -> tuple[str, dict]:
+    """The report that ``selector`` names (level counts for an unknown one) and its parameters from a saved configuration."""
+    config = load_config(report_configs, config_id)
     name = SELECTORS.get(str(selector), "level_counts")
-    if name == "level_counts_in_window":
-        out = reports.level_counts_in_window(log_lines, cfg["pattern"], cfg["start"], cfg["end"])
-        key, value = "level", "n"
-    elif name == "busiest_error_seconds":
-        out = reports.busiest_error_seconds(log_lines, cfg["pattern"])
-        key, value = "bucket", "n"
-    elif name == "longest_message_by_level":
-        out = reports.longest_message_by_level(log_lines)
-        key, value = "level", "max_len"
-    else:
-        out = reports.level_counts(log_lines)
-        key, value = "level", "n"
-    return out.select(F.col(key).alias("key"), F.col(value).cast("long").alias("value"))
-
-
-# ---------------------------------------------------------------- runners over stored tables
-
-
-def run_level_counts_by_window_table(spark: SparkSession, root: str) -> DataFrame:
-    return level_counts_by_window_table(tables.log_lines(spark, root), tables.time_windows(spark, root))
-
-
-def run_report_per_config(spark: SparkSession, root: str) -> DataFrame:
-    return report_per_config(tables.log_lines(spark, root), tables.report_configs(spark, root))
-
-
-def run_selected_report(spark: SparkSession, root: str, selector: str = "1", config_id: int = 10) -> DataFrame:
-    return run_selected(tables.log_lines(spark, root), tables.report_configs(spark, root), selector, config_id)
+    takes = {
+        "level_counts_in_window": ("pattern", "start", "end"),
+        "busiest_error_seconds": ("pattern",),
+        "level_counts": ("shards",),
+        "longest_message_by_level": (),
+    }
+    return name, {key: config[key] for key in takes[name]}

@@ -453,7 +453,70 @@ SELECT host, log_date, start_ns, errors,
 FROM per_template QUALIFY rank <= 3
 """
 
+FLEET_INCIDENTS = f"""
+WITH bursts AS ({ERROR_BURSTS}),
+opening AS (
+  SELECT DISTINCT log_date, start_ns FROM bursts b WHERE NOT EXISTS (
+    SELECT 1 FROM bursts o WHERE o.log_date = b.log_date AND o.start_ns < b.start_ns AND o.end_ns >= b.start_ns)),
+placed AS (
+  SELECT b.*, (SELECT max(start_ns) FROM opening o WHERE o.log_date = b.log_date AND o.start_ns <= b.start_ns) AS opened
+  FROM bursts b)
+SELECT log_date, opened AS start_ns, max(end_ns) AS end_ns, min(host) FILTER (start_ns = opened) AS first_host,
+       count(DISTINCT host) AS hosts, count(*) AS bursts, CAST(sum(errors) AS BIGINT) AS errors
+FROM placed GROUP BY log_date, opened
+"""
+
+BURST_PRECURSORS = PARSED + f""",
+bursts AS ({ERROR_BURSTS}),
+candidates AS (
+  SELECT file_host AS host, log_date, time_ns, level, regexp_replace(message, '[0-9]+', '<N>', 'g') AS template
+  FROM parsed JOIN files USING (file_id) WHERE {WELL_FORMED} AND level <> 'ERROR' AND log_date IS NOT NULL),
+flagged AS (
+  SELECT *, EXISTS (SELECT 1 FROM bursts b WHERE b.host = c.host AND b.log_date = c.log_date
+                    AND b.start_ns > c.time_ns AND b.start_ns - c.time_ns <= 300000000000) AS soon
+  FROM candidates c)
+SELECT level, template, count(*) AS lines, count(*) FILTER (soon) AS early,
+       count(*) FILTER (soon) / count(*) / (SELECT count(*) FILTER (soon) / count(*) FROM flagged) AS lift
+FROM flagged GROUP BY level, template HAVING count(*) FILTER (soon) > 0
+"""
+
+NEW_ERROR_TEMPLATES = PARSED + """,
+errs AS (
+  SELECT line_id, log_date, file_host, regexp_replace(message, '[0-9]+', '<N>', 'g') AS template
+  FROM parsed JOIN files USING (file_id) WHERE n_tokens >= 6 AND level = 'ERROR' AND log_date IS NOT NULL),
+span AS (SELECT template, min(log_date) AS first_date, max(log_date) AS last_date FROM errs GROUP BY template)
+SELECT template, first_date, count(*) AS lines, count(DISTINCT file_host) AS hosts, last_date, min(line_id) AS example_line_id
+FROM errs JOIN span USING (template)
+WHERE log_date = first_date AND first_date > (SELECT min(log_date) FROM errs) GROUP BY template, first_date, last_date
+"""
+
+LOG_WORD_INDEX = PARSED + rf""",
+bodies AS (
+  SELECT line_id, file_id, line_no, regexp_extract(value, '^{NON_WS}*') AS start,
+         CASE WHEN regexp_matches(start, '{TIME_RE}') THEN substr(value, length(start) + 1) ELSE value END AS body
+  FROM parsed WHERE value IS NOT NULL),
+words AS (
+  SELECT DISTINCT line_id, file_id, line_no, lower(unnest(regexp_extract_all(body, '[\p{{L}}\p{{M}}\p{{N}}]+'))) AS word FROM bodies)
+SELECT word, file_id, count(*) AS lines, min(line_no) AS first_line_no FROM words GROUP BY word, file_id
+"""
+
+MERGED_LOG_TIMELINE = PARSED + """,
+timed AS (
+  SELECT line_id, file_id, line_no, value,
+         coalesce(last_value(time_ns IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY line_no
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS carried
+  FROM parsed WHERE value IS NOT NULL)
+SELECT log_date, row_number() OVER (PARTITION BY log_date ORDER BY carried, file_id, line_no, line_id) AS position,
+       line_id, file_host AS host, carried AS time_ns, value
+FROM timed JOIN files USING (file_id) WHERE log_date IS NOT NULL
+"""
+
 STATEMENTS = {
+    "fleet_incidents": FLEET_INCIDENTS,
+    "burst_precursors": BURST_PRECURSORS,
+    "new_error_templates": NEW_ERROR_TEMPLATES,
+    "log_word_index": LOG_WORD_INDEX,
+    "merged_log_timeline": MERGED_LOG_TIMELINE,
     "level_counts_in_window": LEVEL_COUNTS_IN_WINDOW,
     "busiest_error_seconds": BUSIEST_ERROR_SECONDS,
     "level_counts": LEVEL_COUNTS,

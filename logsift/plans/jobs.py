@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from logsift.functions.params import positive_int
 from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE
-from logsift.plans import reports
+from logsift.plans import configs, learning, quality, reports, storage
 from logsift.plans.quality import quarantine
-from logsift.session import work_path
+from logsift.session import stored, work_path
 from logsift.sources import tables
-from logsift.sources.text import read_counts, write_counts, write_report, write_sharded_report
+from logsift.sources.text import path_exists, read_counts, read_log_text, read_report, shard_of_level, write_counts, write_report, write_sharded_report
 
 
 def busiest_error_seconds_via_saved_counts(
@@ -29,11 +29,6 @@ def busiest_error_seconds_via_saved_counts(
     return reports.rank_by_count(read_counts(log_lines.sparkSession, counts_path))
 
 
-def run_busiest_error_seconds(spark: SparkSession, root: str) -> DataFrame:
-    counts_path = work_path(spark, "error-second-counts")
-    return busiest_error_seconds_via_saved_counts(tables.log_lines(spark, root), counts_path)
-
-
 # Why a line cannot feed a report; the others need all three.
 UNREADABLE = {"level_counts": (NO_LEVEL,), "longest_message_by_level": (NO_LEVEL, NO_MESSAGE)}
 
@@ -69,6 +64,9 @@ def write_report_job(
     if shards is not None:
         positive_int(shards, "shards")
     spark = log_lines.sparkSession
+    for path in (out_path, quarantine_path):
+        if path is not None and path_exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
     key, value = REPORTS[report]
     if report == "busiest_error_seconds":
         ranked = busiest_error_seconds_via_saved_counts(
@@ -83,3 +81,106 @@ def write_report_job(
     if quarantine_path is not None:
         reasons = UNREADABLE.get(report, (NO_LEVEL, NO_MESSAGE, BAD_TIME))
         quarantine(log_lines, reasons).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def saved_report(log_lines: DataFrame, report: str, folder: str, **params) -> DataFrame:
+    """Write a report to ``folder/report`` and its malformed lines to ``folder/quarantine``; return the report as written."""
+    write_report_job(log_lines, report, f"{folder}/report", f"{folder}/quarantine", f"{folder}/counts", **params)
+    saved = read_report(log_lines.sparkSession, f"{folder}/report", *REPORTS[report])
+    return reports.rank_by_count(saved) if report == "busiest_error_seconds" else saved
+
+
+def selected_report(log_lines: DataFrame, report_configs: DataFrame, selector: str, config_id: int, folder: str) -> DataFrame:
+    """Write the report chosen by ``selector`` with a saved configuration; return it as (key, value).
+
+    '1' counts levels in the window, '2' ranks error seconds, '4' finds the longest messages;
+    anything else counts all levels, in as many outputs as the configuration names. The
+    configuration is checked before the log is read.
+    """
+    report, params = configs.selected(report_configs, selector, config_id)
+    saved = saved_report(log_lines, report, folder, **params)
+    return saved.toDF("key", "value")
+
+
+def reports_from_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Run all four reports on plain log files, each written under ``folder``: (report, key, value).
+
+    ``report`` is its selector, '1' to '4'. Files have no line ids, so equal lines all count.
+    """
+    lines, found = read_log_text(spark, path), None
+    for selector, report in configs.SELECTORS.items():
+        saved = saved_report(lines, report, f"{folder}/{report}").toDF("key", "value")
+        rows = saved.select(F.lit(selector).alias("report"), "key", "value")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+# ---------------------------------------------------------------- runners over stored tables
+
+
+def run_level_counts_in_window(spark: SparkSession, root: str) -> DataFrame:
+    return saved_report(tables.log_lines(spark, root), "level_counts_in_window", work_path(spark, "level-counts-in-window"))
+
+
+def run_busiest_error_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return saved_report(tables.log_lines(spark, root), "busiest_error_seconds", work_path(spark, "busiest-error-seconds"))
+
+
+def run_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    return saved_report(tables.log_lines(spark, root), "level_counts", work_path(spark, "level-counts"))
+
+
+def run_longest_message_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return saved_report(tables.log_lines(spark, root), "longest_message_by_level", work_path(spark, "longest-message"))
+
+
+def run_level_counts_sharded(spark: SparkSession, root: str, shards: int = reports.DEFAULT_SHARDS) -> DataFrame:
+    saved = saved_report(tables.log_lines(spark, root), "level_counts", work_path(spark, "level-counts-sharded"), shards=shards)
+    return saved.select(shard_of_level("level", shards).alias("shard"), "level", "n")
+
+
+def run_selected_report(spark: SparkSession, root: str, selector: str = "1", config_id: int = 10) -> DataFrame:
+    folder = work_path(spark, "selected-report")
+    return selected_report(tables.log_lines(spark, root), tables.report_configs(spark, root), selector, config_id, folder)
+
+
+def run_rank_saved_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Write each run's ranked text and the lines that cannot be ranked; return the ranking."""
+    saved, folder = tables.saved_counts(spark, root), work_path(spark, "ranked-counts")
+    quality.write_ranked_saved_counts(saved, f"{folder}/ranked")
+    quality.saved_count_quarantine(saved).write.parquet(f"{folder}/quarantine")
+    return quality.rank_saved_counts(saved)
+
+
+def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    path = work_path(spark, "parsed-lines")
+    storage.write_parsed_table(storage.parse_log_lines(tables.log_lines(spark, root), tables.log_files(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def run_quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return stored(quarantine(tables.log_lines(spark, root)), "malformed-lines")
+
+
+def run_dedupe_redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    return stored(quality.dedupe_redelivered_lines(tables.log_lines(spark, root)), "distinct-lines")
+
+
+def run_incident_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labels = tables.incident_labels(spark, root)
+    scored = learning.incident_classifier(tables.log_lines(spark, root), tables.log_files(spark, root), labels)
+    return stored(scored, "scored-minutes")
+
+
+def run_report_per_config(spark: SparkSession, root: str) -> DataFrame:
+    """Write the configurations that were refused, with the reason; return the report of the others."""
+    saved = tables.report_configs(spark, root)
+    configs.config_problems(saved).write.parquet(work_path(spark, "refused-configs"))
+    return configs.report_per_config(tables.log_lines(spark, root), saved)
+
+
+def run_level_counts_by_window_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the windows that were skipped, with the reason; return the counts of the others."""
+    windows = tables.time_windows(spark, root)
+    configs.window_table_problems(windows).write.parquet(work_path(spark, "skipped-windows"))
+    return configs.level_counts_by_window_table(tables.log_lines(spark, root), windows)

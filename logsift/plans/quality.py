@@ -145,21 +145,9 @@ def write_ranked_saved_counts(saved_counts: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- runners over stored tables
 
 
-def run_quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(tables.log_lines(spark, root))
-
-
-def run_dedupe_redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_redelivered_lines(tables.log_lines(spark, root))
-
-
 def run_validate_report_configs(spark: SparkSession, root: str) -> DataFrame:
     return validate_report_configs(tables.report_configs(spark, root))
 
 
-def run_rank_saved_counts(spark: SparkSession, root: str) -> DataFrame:
-    return rank_saved_counts(tables.saved_counts(spark, root))
-
-
 def run_saved_count_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return saved_count_quarantine(tables.saved_counts(spark, root))

@@ -263,30 +263,14 @@ def search_log_lines(
 # ---------------------------------------------------------------- runners over stored tables
 
 
-def run_level_counts_in_window(spark: SparkSession, root: str) -> DataFrame:
-    return level_counts_in_window(tables.log_lines(spark, root))
-
-
 def run_level_counts_in_window_full_message(spark: SparkSession, root: str) -> DataFrame:
     return level_counts_in_window(tables.log_lines(spark, root), message_col="message")
 
 
-def run_level_counts(spark: SparkSession, root: str) -> DataFrame:
-    return level_counts(tables.log_lines(spark, root))
-
-
-def run_level_counts_sharded(spark: SparkSession, root: str) -> DataFrame:
-    return level_counts_sharded(tables.log_lines(spark, root))
-
-
 def run_level_counts_by_interval(spark: SparkSession, root: str) -> DataFrame:
     return level_counts_by_interval(tables.log_lines(spark, root))
 
 
-def run_longest_message_by_level(spark: SparkSession, root: str) -> DataFrame:
-    return longest_message_by_level(tables.log_lines(spark, root))
-
-
 def run_longest_matching_message(spark: SparkSession, root: str) -> DataFrame:
     return longest_matching_message(tables.log_lines(spark, root))
 

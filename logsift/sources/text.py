@@ -68,6 +68,13 @@ def write_report(df: DataFrame, path: str, key: str, value: str, order: list[Col
     _lines(ordered, key, value, ",").write.mode("errorifexists").text(path)
 
 
+def read_report(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Read a written report back as ``key STRING, value BIGINT``; the key may hold commas."""
+    count = F.substring_index("value", ",", -1)
+    text = F.col("value").substr(F.lit(1), F.length("value") - F.length(count) - 1)
+    return spark.read.text(path).select(text.alias(key), count.cast("long").alias(value))
+
+
 def write_counts(df: DataFrame, path: str, key: str = "bucket", value: str = "n") -> None:
     """Save unranked counts as ``key<TAB>n`` lines, sorted by key."""
     _lines(df.orderBy(key), key, value, "\t").write.mode("errorifexists").text(path)

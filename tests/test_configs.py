@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import rows
-from logsift.plans import configs, quality, reports
+from logsift.plans import configs, jobs, quality, reports
 from logsift.sources import tables
 
 
@@ -48,13 +48,23 @@ def test_window_table_shuffle_join_matches_broadcast(spark, root, monkeypatch):
     assert skipped == {10, 11}
 
 
-def test_selected_report_checks_the_config_first(spark, root):
+def test_selected_report_checks_the_config_first(spark, root, scratch):
     lines, cfg = tables.log_lines(spark, root), tables.report_configs(spark, root)
-    with pytest.raises(ValueError):
-        configs.run_selected(lines, cfg, "1", 80)
-    with pytest.raises(ValueError):
-        configs.run_selected(lines, cfg, "1", 12345)
-    other = rows(configs.run_selected(lines, cfg, "9", 10))
-    assert other == rows(reports.level_counts(lines))
-    second = [tuple(r) for r in configs.run_selected(lines, cfg, "2", 20).collect()]
+    for unusable in (80, 12345):
+        with pytest.raises(ValueError):
+            jobs.selected_report(lines, cfg, "1", unusable, f"{scratch}/{unusable}")
+        assert not os.path.exists(f"{scratch}/{unusable}")
+
+
+def test_selected_report_is_written_and_returned(spark, root, scratch):
+    lines, cfg = tables.log_lines(spark, root), tables.report_configs(spark, root)
+    other = jobs.selected_report(lines, cfg, "9", 10, f"{scratch}/9")
+    assert rows(other) == rows(reports.level_counts(lines))
+    shards = configs.load_config(cfg, 10)["shards"]
+    assert {f"shard={i}" for i in range(shards)} <= set(os.listdir(f"{scratch}/9/report"))
+    second = [tuple(r) for r in jobs.selected_report(lines, cfg, "2", 20, f"{scratch}/2").collect()]
     assert second == [tuple(r) for r in reports.busiest_error_seconds(lines, r"[\d]+").collect()]
+    text = [r["value"] for r in spark.read.text(f"{scratch}/2/report").collect()]
+    assert sorted(text) == sorted(f"{bucket},{n}" for bucket, n in second)
+    with pytest.raises(FileExistsError):
+        jobs.selected_report(lines, cfg, "2", 20, f"{scratch}/2")

@@ -20,11 +20,12 @@ CORE = [
     breakdowns.hourly_level_heatmap,
     approx.approx_busiest_error_seconds,
 ]
+# The text of few lines is fetched at the end; until then no sketch or ranking may carry it.
+SKETCHES = [approx.approx_distinct_messages_per_level]
 
 
 @pytest.fixture(scope="module")
 def large_input(spark, data_dir):
-    # Read without the small-input spread, as a large table would be.
     return tables.read_table(spark, os.path.join(data_dir, "sf0.01"), tables.LOG_LINES)
 
 
@@ -54,3 +55,16 @@ def test_scan_reads_only_id_and_text(large_input, report):
 def test_maxima_need_no_dedupe(large_input):
     plan = _plan(reports.longest_message_by_level(large_input))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("report", SKETCHES, ids=lambda f: f.__name__)
+def test_no_sketch_is_kept_per_line(large_input, report):
+    for line in _plan(report(large_input)).splitlines():
+        if "hll_sketch" in line:
+            assert "line_id" not in line
+
+
+def test_longest_messages_are_cut_before_the_shuffle(large_input):
+    plan = _plan(breakdowns.longest_messages_top_k(large_input))
+    ranking = plan[: plan.rindex("Exchange hashpartitioning")], plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "WindowGroupLimit" in ranking[1]
