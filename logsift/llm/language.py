@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,18 +123,51 @@ def train(rows: list[tuple[str, str]], hidden: int = 8, steps: int = 300, batch:
     return Model(languages, weights)
 
 
+def _read(codes: np.ndarray, table: np.ndarray, recurrent: np.ndarray):
+    """The states that `_forward` gives, but hidden x windows: long rows are several times faster to read texts with.
+
+    The yielded array is reused for the next position.
+    """
+    n, width = recurrent.shape[0], codes.shape[1]
+    half = np.repeat(np.float32([0.5, 0.5, 1]), n)  # a logistic curve is a tanh of half its input
+    given_by, own_by = np.ascontiguousarray((table * half).T), np.ascontiguousarray((recurrent * half).T)
+    h, given, own = (np.zeros((k * n, width), np.float32) for k in (1, 3, 3))
+    gates, new = given[: 2 * n], given[2 * n :]
+    update, reset = gates[:n], gates[n:]
+    for row in codes:
+        np.take(given_by, row, axis=1, out=given, mode="clip")
+        np.matmul(own_by, h, out=own)
+        gates += own[: 2 * n]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        reset *= own[2 * n :]
+        new += reset
+        np.tanh(new, out=new)
+        h -= new
+        h *= update
+        h += new
+        yield h
+
+
 def probabilities(model: Model, array: pa.Array, at_once: int = 4096) -> np.ndarray:
     """Mean language probabilities over all byte positions of each text; zeros for an empty text."""
     table, recurrent, out, table_back, recurrent_back, out_back, bias = model.weights
     codes, owner, length = _windows(*texts.utf8(array))
     total = np.zeros((len(array), len(model.languages)))
     for k in range(0, len(owner), at_once):
-        x, who, real = codes[:, k : k + at_once], owner[k : k + at_once], length[k : k + at_once]
-        scores = np.stack([h @ out for h in _forward(x, table, recurrent)])
-        pooled = np.zeros((x.shape[1], len(bias)), np.float32)
-        for t, h in zip(range(WINDOW - 1, -1, -1), _forward(x[::-1], table_back, recurrent_back), strict=True):
-            pooled += _softmax(scores[t] + h @ out_back + bias) * (t < real)[:, None]
-        np.add.at(total, who, pooled)
+        x, who, real = codes[:, k : k + at_once].astype(np.intp), owner[k : k + at_once], length[k : k + at_once]
+        scores = np.stack([out.T @ h for h in _read(x, table, recurrent)])
+        scores += bias[:, None]
+        pooled = np.zeros((len(bias), x.shape[1]), np.float32)
+        for t, h in zip(range(WINDOW - 1, -1, -1), _read(x[::-1], table_back, recurrent_back), strict=True):
+            likely = scores[t]
+            likely += out_back.T @ h
+            likely -= likely.max(axis=0)
+            np.exp(likely, out=likely)
+            likely *= (t < real) / likely.sum(axis=0)
+            pooled += likely
+        np.add.at(total, who, pooled.T)
     return total / np.maximum(1, np.bincount(owner, length, len(array)))[:, None]
 
 
@@ -143,7 +177,7 @@ def predictor(model: Model):
     def predict(array: pa.Array) -> dict:
         found = probabilities(model, array)
         best = found.argmax(axis=1)
-        lettered = np.array([any(map(str.isalpha, t or "")) for t in array.to_pylist()], bool)
+        lettered = pc.fill_null(pc.match_substring_regex(array, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         return {
             "lang_pred": [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)],
             "score": np.where(lettered, np.clip(found[np.arange(len(best)), best], 0, 1), 0.0),
