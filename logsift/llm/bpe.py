@@ -37,6 +37,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def _parts(whole: bytes | memoryview, ends: np.ndarray) -> list:
+    """The consecutive parts of `whole` that stop at `ends`."""
+    stops = ends.tolist()
+    return [whole[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary in the JSON format of the `tokenizers` library."""
 
@@ -76,6 +82,7 @@ class Tokenizer:
         self.sound = (self._rank < 0) | self.apart(self._left, self._right, self._rank)
         for _ in range(max(map(len, self.pieces)).bit_length() * 8):
             self.sound &= self.sound[self._left] & self.sound[self._right]
+        self._bytes_of = pa.array(self.pieces, pa.large_binary())
         self._known: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
 
@@ -174,7 +181,7 @@ class Tokenizer:
                     heapq.heappush(heap, (rank, k, *pair, made))
         return [t for t in tokens if t >= 0]
 
-    def merge_all(self, words: list[bytes]) -> list[np.ndarray]:
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
         """Tokens of many short words by merging them side by side, one merge per word and round."""
         width = max(map(len, words)) + 1
         padded = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
@@ -210,7 +217,7 @@ class Tokenizer:
             ranks[r, h], made[r, h] = self._due(tokens[r, h], tokens[r, i])
         tokens[column >= ends[:, None]] = -1
         left = tokens >= 0
-        return np.split(tokens[left], np.cumsum(left.sum(axis=1))[:-1])
+        return _parts(tokens[left].astype("<u4").tobytes(), 4 * np.cumsum(left.sum(axis=1)))
 
     def learn(self, words: list[str]) -> None:
         """Add the tokens of new words to the memory."""
@@ -223,17 +230,13 @@ class Tokenizer:
         pairs, which = np.unique(flat[:-1] * self._size + flat[1:], return_inverse=True)
         bad[:-1] |= ~self.apart(pairs // self._size, pairs % self._size)[which] & (owner[:-1] == owner[1:])
         wrong = np.bincount(owner, bad, len(words)) > 0
-        packed = flat.astype("<u4").tobytes()
-        start = 0
-        for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self._known[word] = packed[start:end]
-            start = end
+        self._known.update(zip(words, _parts(flat.astype("<u4").tobytes(), 4 * ends), strict=True))
         failed = sorted(np.flatnonzero(wrong).tolist(), key=lambda i: len(raw[i]))
         short = [i for i in failed if len(raw[i]) <= SIDE_BY_SIDE]
         for k in range(0, len(short), 20_000):
             some = short[k : k + 20_000]
             for i, tokens in zip(some, self.merge_all([raw[i] for i in some]), strict=True):
-                self._known[words[i]] = tokens.astype("<u4").tobytes()
+                self._known[words[i]] = tokens
         for i in failed[len(short) :]:
             self._known[words[i]] = np.array(self.merge(raw[i]), "<u4").tobytes()
 
@@ -259,9 +262,12 @@ class Tokenizer:
             self._chunks.update(zip(new, [b"".join(map(self._known.__getitem__, w)) for w in inner], strict=True))
         return [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; broken UTF-8 becomes replacement characters."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def decode_all(self, encoded: list[bytes]) -> list[str]:
+        """The text of each list of ids as `encode_all` gives them; broken UTF-8 becomes replacement characters."""
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        _, offsets, data = self._bytes_of.take(pa.array(ids)).buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([len(x) // 4 for x in encoded], dtype=np.int64)] if encoded else np.zeros(0, np.int64)
+        return [str(x, "utf-8", "replace") for x in _parts(memoryview(data or b""), ends)]
 
 
 load = functools.lru_cache(maxsize=2)(Tokenizer)
@@ -277,8 +283,8 @@ def _digests(folder: str | None):
 
     def compute(array: pa.Array) -> dict:
         out = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for ids in tokenizer.encode_all(array.to_pylist()):
-            text = tokenizer.decode(np.frombuffer(ids, "<u4"))
+        encoded = tokenizer.encode_all(array.to_pylist())
+        for ids, text in zip(encoded, tokenizer.decode_all(encoded), strict=True):
             out["n_tokens"].append(len(ids) // 4)
             out["ids_sha256"].append(hashlib.sha256(ids).hexdigest())
             out["decoded_sha256"].append(hashlib.sha256(text.encode()).hexdigest())
@@ -292,9 +298,9 @@ def _ids(folder: str | None):
 
     def compute(array: pa.Array) -> dict:
         whole = array.to_pylist()
-        ids = [np.frombuffer(x, "<u4") for x in tokenizer.encode_all(whole)]
-        exact = [tokenizer.decode(x) == (t or "") for x, t in zip(ids, whole, strict=True)]
-        return {"tokens": [x.astype(np.int32) for x in ids], "exact": exact}
+        encoded = tokenizer.encode_all(whole)
+        exact = [text == (t or "") for text, t in zip(tokenizer.decode_all(encoded), whole, strict=True)]
+        return {"tokens": [np.frombuffer(x, "<i4") for x in encoded], "exact": exact}
 
     return compute
 
