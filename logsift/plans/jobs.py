@@ -5,6 +5,7 @@ Each job writes to folders the caller names and refuses one that exists.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def write_report_job(
     spark = log_lines.sparkSession
     for path in (out_path, quarantine_path):
         if path is not None and path_exists(spark, path):
-            raise FileExistsError(f"{path} exists already")
+            raise AnalysisException(f"{path} exists already")
     key, value = REPORTS[report]
     if report == "busiest_error_seconds":
         ranked = busiest_error_seconds_via_saved_counts(
