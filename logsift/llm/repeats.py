@@ -6,7 +6,9 @@ Positions are sorted into buckets, and the buckets are refined by what stands at
    it. Equal strings have equal anchors, so a bucket with one member holds no repeat and is finished.
 2. Neighbouring strings with one anchor form a stretch. Buckets are refined by whole stretches: if all
    members are equal, so are all their strings.
-3. In mixed buckets, one copy of each stretch is refined down to single strings.
+3. In mixed buckets, one copy of each stretch is refined by parts of up to 32 strings, and parts that
+   occur again by single strings. Both are counted by their hashes, so an anchor with any number of
+   different surroundings is spread over all tasks.
 
 Only identifiers are shuffled in steps 1 and 2. Step 3 moves about 270 bytes for each distinct stretch of
 a mixed bucket.
@@ -26,6 +28,7 @@ from logsift.llm import texts
 from logsift.session import work_path
 
 GRAM = 32
+PART = 32  # neighbouring strings that are compared at once, before single ones
 
 
 def sliding_lowest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -97,35 +100,44 @@ def _passages(length: int):
     return run
 
 
-def _repeated_strings(length: int):
-    """For each distinct stretch of whole buckets, the ranges of its strings that another stretch has too."""
+def _parts(length: int, width: int):
+    """Up to `width` neighbouring strings of each passage, and a hash of the bytes that all of them hold.
+
+    Parts are counted from the anchor, so equal strings lie in parts with equal hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in texts.groups(batches, "gram", 8192):
-            data, offsets = texts.utf8(table.column("passage").combine_chunks())
-            counts = table.column("strings").to_numpy()
+        for part in texts.slices(batches, "passage"):
+            data, offsets = texts.utf8(part.column("passage"))
+            gram, stretch, first, past = (part.column(c).to_numpy() for c in ("gram", "stretch", "first", "past"))
+            rolling = texts.Rolling(data)
+            grams = texts.mix(rolling.windows(GRAM)).view(np.int64)
+            same = np.flatnonzero(grams == np.repeat(gram, np.diff(offsets))[: len(grams)])
+            anchor = same[np.searchsorted(same, offsets[:-1])]
+            counts = past - first
             owner = np.repeat(np.arange(len(counts)), counts)
-            number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = offsets[owner] + number
-            strings = texts.Rolling(data).spans(at, at + length)
-            order = np.argsort(strings)
-            same = strings[order][1:] == strings[order][:-1]
-            twice = np.zeros(len(owner) + 2, bool)
-            twice[order[1:][same] + 1] = True
-            twice[order[:-1][same] + 1] = True
-            edge = np.zeros(len(owner) + 1, bool)
-            edge[np.cumsum(counts) - counts] = True
-            first = np.flatnonzero(twice[1:-1] & (~twice[:-2] | edge[:-1]))
-            edge[-1] = True
-            last = np.flatnonzero(twice[1:-1] & (~twice[2:] | edge[1:]))
+            number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+            place = (anchor[owner] - offsets[owner] - number) // width
+            edges = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (owner[1:] != owner[:-1]), [True]]))
+            starts, ends = edges[:-1], edges[1:]
+            begin = anchor[owner[starts]] - place[starts] * width
             yield pa.RecordBatch.from_pydict({
-                "stretch": table.column("stretch").to_numpy()[owner[first]],
-                "first": pa.array(number[first], pa.int32()), "past": pa.array(number[last] + 1, pa.int32()),
+                "stretch": stretch[owner[starts]], "first": pa.array(number[starts], pa.int32()), "past": pa.array(number[ends - 1] + 1, pa.int32()),
+                "hash": rolling.spans(begin, begin + length - width + 1).view(np.int64),
             })
 
     return run
 
 
+def _shared(parts: DataFrame) -> DataFrame:
+    """From the first to the last string of each stretch whose part occurs again: stretch, first, past.
+
+    A common part is counted by every task that reads it, so no task gathers its occurrences.
+    """
+    again = parts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return parts.join(again, "hash").groupBy("stretch").agg(F.min("first").alias("first"), F.max("past").alias("past"))
+
+
 def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     """Spans of bytes covered by strings that start more than once: row, spans (begin, end).
 
@@ -140,7 +152,13 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     distinct = distinct.select("stretch", "n", "one.*").checkpoint()
     chosen = distinct.groupBy("row").agg(F.collect_list(F.struct("gram", "stretch", "start", "strings")).alias("chosen"))
     passages = documents.dropDuplicates(["row"]).join(chosen, "row").mapInArrow(_passages(length), "gram long, stretch long, strings int, passage binary")
-    partly = passages.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeated_strings(length), "stretch long, first int, past int")
+    passages.write.parquet(f"{folder}/passages")
+    passages = documents.sparkSession.read.parquet(f"{folder}/passages")
+    # All strings of a stretch hold its anchor, so those between two repeated ones add no bytes.
+    fields = "stretch long, first int, past int, hash long"
+    near = _shared(passages.select("gram", "stretch", "passage", F.lit(0).alias("first"), F.col("strings").alias("past")).mapInArrow(_parts(length, PART), fields))
+    passages.drop("strings").join(near, "stretch").mapInArrow(_parts(length, 1), fields).write.parquet(f"{folder}/strings")
+    partly = _shared(documents.sparkSession.read.parquet(f"{folder}/strings"))
     partly = partly.join(distinct.where("n = 1").select("stretch"), "stretch")
     fully = distinct.where("n > 1").select("stretch", F.lit(0).alias("first"), F.col("strings").alias("past"))
     span = lambda first, past: F.struct((F.col("start") + first).alias("begin"), (F.col("start") + past + (length - 1)).alias("end"))
@@ -175,7 +193,7 @@ def remove_repeats(documents: DataFrame, folder: str, length: int = 200, with_by
 
     Repeats are judged on the input, within and across documents; all copies go. NULL and empty texts
     stay empty. Repeated rows are copies of each other. `kept` holds what is left, as bytes because a cut
-    may part a character. `folder` takes an intermediate table.
+    may part a character. `folder` takes intermediate tables.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     spans = repeated_spans(keyed, length, folder)

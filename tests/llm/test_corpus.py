@@ -90,6 +90,18 @@ def test_repeats_equal_brute_force(spark, copies, scratch):
     assert repeats.remove_repeats(documents.limit(0), f"{scratch}/0").count() == 0
 
 
+def test_surroundings_of_a_common_passage_are_not_gathered(spark, scratch):
+    """Made-up documents that share one passage between different words."""
+    pick = random.Random(8)
+    passage = " ".join(_words(pick, 50))
+    rows = [(i, " ".join([*_words(pick, 40), passage, *_words(pick, 40)])) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    plan = repeats.repeated_spans(documents.withColumnRenamed("doc_id", "row"), 200, scratch + "/a")._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan  # Python would get all surroundings of an anchor at once
+    found = repeats.remove_repeats(documents, scratch + "/b").drop("kept").collect()
+    assert sorted(tuple(r) for r in found) == sorted(_without_repeats(rows, 200))
+
+
 def test_mixing_reaches_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), f"s{i % 4}" if i % 4 else None) for i in range(4000)] + [(5000 + i, "w w", "tiny") for i in range(3)] + [(6000, None, "none")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
