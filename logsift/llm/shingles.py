@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import texts
@@ -28,6 +28,7 @@ BANDS, ROWS = 45, 4
 GROUPS = 64
 LEAF = 32
 BLOCK = 4096  # documents that one task joins with as many others
+BAND_BLOCK = 16_384  # members of a band that one task compares with as many others by signature
 
 
 def shingle_sets(array: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +171,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": marks, "b": b})
 
 
+def _places(key: str, blocks: str) -> Column:
+    """Where a row with `mark` goes, if the rows of `key` are dealt into `blocks` and every two blocks meet in one place."""
+    own = F.pmod(F.xxhash64(F.lit(3), "mark"), F.col(blocks)).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda i: F.xxhash64(key, F.least(i, own), F.greatest(i, own)))
+
+
 def _grouped(documents: DataFrame, folder: str) -> DataFrame:
     """doc_id, row, n_shingles and group of every document; a text without words has a group of its own row."""
     row = F.xxhash64("doc_id", "text")
@@ -179,16 +186,17 @@ def _grouped(documents: DataFrame, folder: str) -> DataFrame:
     sets = profiles.where("n_shingles > 0")
     # Bands with the same members say the same: one of them is kept.
     in_band = sets.select("mark", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.sum(F.col("mark").cast("double")).alias("sum")).where("low <> high")
-    kept = shared.groupBy("low", "high", F.round("sum", -6).alias("sum")).agg(F.min("band").alias("band")).select("band")
-    members = in_band.join(kept, "band").distinct()
+    shared = in_band.groupBy("band").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.sum(F.col("mark").cast("double")).alias("sum"), F.count("*").alias("n")).where("low <> high")
+    kept = shared.groupBy("low", "high", F.round("sum", -6).alias("sum")).agg(F.min("band").alias("band"), F.max("n").alias("n"))
+    # A very large band is cut into blocks, and every two of them meet.
+    kept = kept.select("band", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks"))
+    members = in_band.join(kept, "band").distinct().select("mark", F.explode(_places("band", "blocks")).alias("band"))
     one = sets.groupBy("mark").agg(F.min("row").alias("row"), F.first("signature").alias("signature"))
     near = components(members.join(one.select("mark", "signature"), "mark").repartition("band").sortWithinPartitions("band").mapInArrow(_alike, "a long, b long"))
     # Each neighbourhood meets in one place. A very large one is cut into blocks, and every two of them meet.
+    near = near.withColumnRenamed("node", "mark").join(one.select("mark", "row"), "mark")
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64(F.lit(3), "mark"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.xxhash64("component", F.least(i, own), F.greatest(i, own)))
-    placed = near.join(blocks, "component").withColumnRenamed("node", "mark").join(one.select("mark", "row"), "mark").select("row", "mark", others.alias("places"))
+    placed = near.join(blocks, "component").select("row", "mark", _places("component", "blocks").alias("places"))
     met = (
         documents.select("text", row.alias("row")).join(placed, "row").dropDuplicates(["mark"])
         .select("mark", "text", F.explode("places").alias("place")).repartition("place").sortWithinPartitions("place")

@@ -59,6 +59,12 @@ def test_near_duplicates_equal_brute_force(spark, copies, scratch):
     assert shingles.group_documents(documents.limit(0), scratch + "/c").count() == 0
 
 
+def test_large_groups_meet_in_blocks(spark, copies, scratch, monkeypatch):
+    monkeypatch.setattr(shingles, "BAND_BLOCK", 3)
+    documents = spark.createDataFrame(copies, "doc_id long, text string")
+    assert sorted((tuple(r) for r in shingles.group_documents(documents, scratch).collect()), key=str) == _linked(copies)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in components.components(edges).collect()}
