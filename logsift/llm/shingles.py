@@ -28,6 +28,7 @@ BANDS, ROWS = 45, 4
 GROUPS = 64
 LEAF = 32
 BLOCK = 4096  # documents that one task joins with as many others
+BLOCK_BYTES = 16 << 20  # and bytes of their texts
 BAND_BLOCK = 16_384  # members of a band that one task compares with as many others by signature
 
 
@@ -164,10 +165,13 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges that connect the linked documents of each neighbourhood."""
     for table, starts in texts.groups(batches, "place"):
         marks = table.column("mark").to_numpy()
-        hashes, edges = shingle_sets(table.column("text").combine_chunks())
+        sets: list[np.ndarray] = []
+        for part in texts.slices(table.select(["text"]).to_batches(), "text"):
+            hashes, edges = shingle_sets(part.column("text"))
+            sets += np.split(hashes, edges[1:-1])
         b = np.empty_like(marks)
         for start, end in zip(starts, np.append(starts[1:], len(marks)), strict=True):
-            b[start:end] = marks[start:end][connect([hashes[edges[i] : edges[i + 1]] for i in range(start, end)])]
+            b[start:end] = marks[start:end][connect(sets[start:end])]
         yield pa.RecordBatch.from_pydict({"a": marks, "b": b})
 
 
@@ -180,7 +184,7 @@ def _places(key: str, blocks: str) -> Column:
 def _grouped(documents: DataFrame, folder: str) -> DataFrame:
     """doc_id, row, n_shingles and group of every document; a text without words has a group of its own row."""
     row = F.xxhash64("doc_id", "text")
-    texts.map_texts(documents.select("doc_id", "text", row.alias("row")), ["doc_id", "row"],
+    texts.map_texts(documents.select("doc_id", "text", row.alias("row"), F.octet_length("text").alias("n_bytes")), ["doc_id", "row", "n_bytes"],
                     "n_shingles long, mark long, signature binary, bands array<long>", _profile).write.parquet(f"{folder}/profiles")
     profiles = documents.sparkSession.read.parquet(f"{folder}/profiles")
     sets = profiles.where("n_shingles > 0")
@@ -191,11 +195,11 @@ def _grouped(documents: DataFrame, folder: str) -> DataFrame:
     # A very large band is cut into blocks, and every two of them meet.
     kept = kept.select("band", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks"))
     members = in_band.join(kept, "band").distinct().select("mark", F.explode(_places("band", "blocks")).alias("band"))
-    one = sets.groupBy("mark").agg(F.min("row").alias("row"), F.first("signature").alias("signature"))
+    one = sets.groupBy("mark").agg(F.min("row").alias("row"), F.first("signature").alias("signature"), F.max("n_bytes").alias("n_bytes"))
     near = components(members.join(one.select("mark", "signature"), "mark").repartition("band").sortWithinPartitions("band").mapInArrow(_alike, "a long, b long"))
     # Each neighbourhood meets in one place. A very large one is cut into blocks, and every two of them meet.
-    near = near.withColumnRenamed("node", "mark").join(one.select("mark", "row"), "mark")
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    near = near.withColumnRenamed("node", "mark").join(one.select("mark", "row", "n_bytes"), "mark")
+    blocks = near.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     placed = near.join(blocks, "component").select("row", "mark", _places("component", "blocks").alias("places"))
     met = (
         documents.select("text", row.alias("row")).join(placed, "row").dropDuplicates(["mark"])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,10 +63,22 @@ def test_near_duplicates_equal_brute_force(spark, copies, scratch):
 
 def test_large_groups_meet_in_blocks(spark, copies, scratch, monkeypatch):
     monkeypatch.setattr(shingles, "BAND_BLOCK", 3)
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 3000)
     documents = spark.createDataFrame(copies, "doc_id long, text string")
     assert sorted((tuple(r) for r in shingles.group_documents(documents, scratch).collect()), key=str) == _linked(copies)
 
 
+def test_long_copies_are_read_in_slices():
+    text = " ".join(_words(random.Random(4), 10_000))
+    batch = pa.RecordBatch.from_pydict({"place": [1] * 200, "mark": list(range(200)), "text": [text] * 200})
+    tracemalloc.start()
+    (links,) = shingles._links(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(links.column("b").to_pylist())) == 1
+    assert peak < 5 * batch.nbytes
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in components.components(edges).collect()}
