@@ -2,7 +2,7 @@
 
 The network reads a text in windows of bytes, forwards and backwards, and gives every position a
 probability for each language; a document gets the mean over all its positions. It is trained in
-numpy by backpropagation through time on a bounded sample of labelled documents.
+numpy by backpropagation through time on a bounded sample of labelled documents of each language.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from logsift.llm import texts
@@ -204,14 +205,15 @@ def _renamed(predict):
     return lambda array: {"_lang": (found := predict(array))["lang_pred"], "_score": found["score"]}
 
 
-def labelled_sample(documents: DataFrame, count: int = 1500) -> list[tuple[str, str]]:
-    """Texts and languages of up to `count` labelled documents, chosen by a hash of `doc_id`.
+def labelled_sample(documents: DataFrame, per_language: int = 200) -> list[tuple[str, str]]:
+    """Texts and languages of up to `per_language` labelled documents of each language, chosen by a hash of `doc_id`.
 
     Documents whose crc32 of `doc_id` has remainder 2 by 4 are held out.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % 4 <> 2")
-    ids = texts.some_rows(labelled.select("doc_id"), count).distinct()
-    rows = labelled.select("doc_id", "text", "lang").join(ids, "doc_id").orderBy("doc_id", "text", "lang").collect()
+    turn = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = labelled.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
+    rows = labelled.select("doc_id", "text", "lang").join(F.broadcast(ids), ["doc_id", "lang"]).distinct().orderBy("doc_id", "text", "lang").collect()
     return [(r.text, r.lang) for r in rows]
 
 
