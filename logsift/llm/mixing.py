@@ -7,7 +7,7 @@ takes every document as many whole times as its target holds, and the rest from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -15,6 +15,9 @@ from logsift.llm import texts
 
 BUCKETS = 4096
 HALF = 1 << 51
+#: Most sources whose plans are sent whole to every task. The rows of more sources are dealt by source in parts.
+FEW_SOURCES = 100_000
+PARTS = 64
 
 
 def sizes(documents: DataFrame, seed: int = 1) -> DataFrame:
@@ -23,7 +26,7 @@ def sizes(documents: DataFrame, seed: int = 1) -> DataFrame:
     return documents.select("doc_id", "source", words.alias("size"), place(seed).alias("place"))
 
 
-def place(seed: int):
+def place(seed: int) -> Column:
     """A row's place in the seeded order, from 0 to 2**52 - 1; equal rows share one."""
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", F.xxhash64("text")), F.lit(2 * HALF))
 
@@ -89,10 +92,19 @@ def plan(measured: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
-def repeats(documents_or_sizes: DataFrame, plans: DataFrame, where) -> DataFrame:
-    """Add the source's plan and `_times`, how often the mix takes each row; `where` is the row's place."""
-    joined = documents_or_sizes.join(plans, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    return joined.withColumn("_times", F.col("passes") + (where <= F.col("_last")).cast("int"))
+def with_plans(rows: DataFrame, plans: DataFrame, where: Column, name: str = "plan") -> DataFrame:
+    """Add the plan of each row's source as a struct `name`, with `times`: how often the mix takes the row.
+
+    `where` is the row's place in the seeded order. No source's rows are gathered in one task.
+    """
+    plans = plans.checkpoint()
+    few = plans.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES
+    parts = 1 if few else PARTS
+    plans = plans.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).select(F.struct("*").alias(name))
+    same = F.col("source").eqNullSafe(F.col(f"{name}._source")) & (F.pmod(where, F.lit(parts)) == F.col(f"{name}.part"))
+    joined = rows.join(F.broadcast(plans) if few else plans, same, "left")
+    times = F.col(f"{name}.passes") + (where <= F.col(f"{name}._last")).cast("int")
+    return joined.withColumn(name, F.col(name).withField("times", times))
 
 
 def mix(documents: DataFrame, max_epochs: float = 3.0, weights: tuple[int, ...] = (1, 2, 3), seed: int = 1) -> DataFrame:
@@ -101,12 +113,15 @@ def mix(documents: DataFrame, max_epochs: float = 3.0, weights: tuple[int, ...]
     Rows with equal values are taken alike. An empty table gives an empty mix.
     """
     measured = sizes(documents, seed).checkpoint()
-    taken = repeats(documents, plan(measured, targets(measured, max_epochs, weights)), place(seed))
-    return taken.where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*documents.columns)
+    # Longer than any name in the table, so it cannot clash.
+    name = max(documents.columns, key=len) + "_"
+    taken = with_plans(documents, plan(measured, targets(measured, max_epochs, weights)), place(seed), name)
+    taken = taken.where(F.col(f"{name}.times") > 0)
+    return taken.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(f"{name}.times")))).select(*documents.columns)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of at most three passes takes from every stored document."""
     measured = sizes(texts.documents(spark, root)).checkpoint()
-    taken = repeats(measured, plan(measured, targets(measured)), F.col("place"))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_times")).alias("taken"))
+    taken = with_plans(measured, plan(measured, targets(measured)), F.col("place"))
+    return taken.select("doc_id", "size", "plan.source_size", "plan.target", (F.col("size") * F.col("plan.times")).alias("taken"))

@@ -146,6 +146,21 @@ def test_mixing_reaches_targets(spark):
     assert mixing.mix(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_mixing_takes_each_document_by_its_place(spark, monkeypatch, few):
+    monkeypatch.setattr(mixing, "FEW_SOURCES", few)
+    rows = [(i, "w " * (i % 9), "hot" if i % 10 else f"s{i % 3}", "clash") for i in range(900)] + [(7, "w w w", None, "clash")] * 3
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
+    for name in ("passes", "plan", "_last", "times"):
+        documents = documents.withColumn(name, F.lit("clash"))
+    measured = mixing.sizes(documents)
+    plans = {r._source: r for r in mixing.plan(measured, mixing.targets(measured)).collect()}
+    want = [r.doc_id for r in measured.collect() for _ in range(plans[r.source].passes + (r.place <= plans[r.source]._last))]
+    mixed = mixing.mix(documents)
+    assert mixed.columns == documents.columns
+    assert sorted(r.doc_id for r in mixed.collect()) == sorted(want)
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(4000, None), (4001, [0.0] * 16), (4002, [float("nan")] * 16), (4003, [1.0, None]), (None, [1.0] * 16)]
