@@ -185,7 +185,7 @@ def find_runs(documents: DataFrame, least: int = 12) -> DataFrame:
             for i, words in enumerate(split):
                 if borders[i] < borders[i + 1]:
                     words = [words[k] for k in np.flatnonzero(stays[starts[i] : starts[i] + len(words)])]
-                collapsed.append(b" ".join(words))
+                collapsed.append(b" ".join(words).decode(errors="replace"))
             return {"n_words": sizes, "runs": [rows[a:b] for a, b in zip(borders, borders[1:])], "collapsed": collapsed}
 
         return compute
