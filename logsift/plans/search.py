@@ -85,8 +85,8 @@ def merged_log_timeline(log_lines: DataFrame, log_files: DataFrame, chunk_size:
 
 
 def write_timeline(timeline: DataFrame, path: str) -> None:
-    """Store the timeline in one folder per day, each file in order."""
-    timeline.sortWithinPartitions("log_date", "position").write.partitionBy("log_date").parquet(path)
+    """Store the timeline in one folder per day: its files, by name, and the lines in them are in order."""
+    timeline.repartitionByRange("log_date", "position").sortWithinPartitions("log_date", "position").write.partitionBy("log_date").parquet(path)
 
 
 # ---------------------------------------------------------------- runners over stored tables

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from helpers import LOG_FILES_DDL, LOG_LINES_DDL, T0, rows
 from logsift.plans import audit, breakdowns, incidents, learning, search
+from logsift.sources import tables
 
 DAY1, DAY2 = datetime.date(2026, 3, 1), datetime.date(2026, 3, 2)
 # Made-up files of two hosts over two days and a live file without a date.
@@ -97,3 +101,23 @@ def test_levels_are_learned_from_messages(spark, data_dir):
     right = known.predicted == known.level
     assert right.mean() >= 0.95
     assert (right.groupby(known.level).mean() >= 0.8).all()
+
+
+def test_timeline_files_are_in_order(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        search.write_timeline(search.merged_log_timeline(tables.log_lines(spark, root), tables.log_files(spark, root)), scratch + "/t")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    most = 0
+    for day in glob.glob(scratch + "/t/log_date=*"):
+        files = sorted(glob.glob(day + "/*.parquet"))
+        positions = [p for f in files for p in pq.ParquetFile(f).read(["position"]).column(0).to_pylist()]
+        assert positions == list(range(1, len(positions) + 1))
+        most = max(most, len(files))
+    assert most > 1
