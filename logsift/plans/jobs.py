@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.params import positive_int
-from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE
+from logsift.operators.parse import BAD_TIME, NO_LEVEL, NO_MESSAGE, is_parsed, malformed_reason, parsed_fields
 from logsift.plans import configs, learning, quality, reports, storage
 from logsift.plans.quality import quarantine
 from logsift.session import stored, work_path
@@ -41,6 +41,25 @@ REPORTS = {
 }
 
 
+# The fields that a report and its quarantine read; none of them is the text of a readable line.
+FIELDS = {"level_counts": ("level",), "longest_message_by_level": ("level", "msg_token")}
+ALL_FIELDS = ("time_text", "time_ns", "level", "msg_token")
+
+
+def parsed_once(log_lines: DataFrame, fields: tuple[str, ...] = ALL_FIELDS, with_message: bool = False) -> DataFrame:
+    """Store what reports and their quarantine read of each line, so that the log is read and parsed only once.
+
+    The text itself is kept for malformed lines alone. Lines that are parsed already are returned as they are.
+    """
+    if is_parsed(log_lines):
+        return log_lines
+    parsed = parsed_fields(log_lines, with_message=with_message)
+    kept = [F.col(c) if c in fields else F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in ALL_FIELDS]
+    text = F.when(malformed_reason().isNotNull(), F.col("value")).alias("value")
+    ids = [c for c in ("line_id",) if c in parsed.columns]
+    return stored(parsed.select(*ids, "n_tokens", *kept, text, *(["message"] if with_message else [])), "parsed-once")
+
+
 def write_report_job(
     log_lines: DataFrame,
     report: str,
@@ -68,6 +87,10 @@ def write_report_job(
     for path in (out_path, quarantine_path):
         if path is not None and path_exists(spark, path):
             raise AnalysisException(f"{path} exists already")
+    # Building the report checks its parameters, before anything is read.
+    getattr(reports, report)(log_lines, **params)
+    if quarantine_path is not None:
+        log_lines = parsed_once(log_lines, FIELDS.get(report, ALL_FIELDS), params.get("message_col") == "message")
     key, value = REPORTS[report]
     if report == "busiest_error_seconds":
         ranked = busiest_error_seconds_via_saved_counts(
@@ -108,7 +131,7 @@ def reports_from_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
     ``report`` is its selector, '1' to '4'. Files have no line ids, so equal lines all count.
     """
-    lines, found = read_log_text(spark, path), None
+    lines, found = parsed_once(read_log_text(spark, path)), None
     for selector, report in configs.SELECTORS.items():
         saved = saved_report(lines, report, f"{folder}/{report}").toDF("key", "value")
         rows = saved.select(F.lit(selector).alias("report"), "key", "value")

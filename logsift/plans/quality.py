@@ -38,7 +38,8 @@ def quarantine(log_lines: DataFrame, reasons: tuple[str, ...] = (NO_LEVEL, NO_ME
     parsed = parsed_fields(log_lines).withColumn("reason", stops(malformed_reason()))
     has_text = F.col("value").isNotNull()
     per_line = parsed.groupBy("line_id").agg(
-        F.max(has_text & F.col("reason").isNull()).alias("ok"),
+        # A line without text always has a reason.
+        F.max(F.col("reason").isNull()).alias("ok"),
         F.any_value(F.when(has_text & F.col("reason").isNotNull(), F.struct("value", "reason")), True).alias("bad"),
     )
     bad = per_line.filter(~F.col("ok"))
