@@ -1,6 +1,7 @@
 """Removal of byte passages that occur more than once in a corpus.
 
-Positions are sorted into buckets, and the buckets are refined by what stands at later offsets:
+Strings are put into buckets by their anchors, and the buckets are split by hashes of longer and then of
+exact stretches until only repeats are left:
 
 1. Every `length`-byte string falls in the bucket of its anchor, the 32-byte gram with the lowest hash in
    it. Equal strings have equal anchors, so a bucket with one member holds no repeat and is finished.
