@@ -1,18 +1,22 @@
-"""Removal of byte passages that occur more than once in a corpus.
+"""Removal of byte passages that occur more than once in a corpus, by bucket-pointer refinement.
 
-Strings are put into buckets by their anchors, and the buckets are split by hashes of longer and then of
-exact stretches until only repeats are left:
+Every byte position has a bucket identifier. At first it names the position's 32-byte gram. It is refined by the
+identifier at a later offset: the pair names 64 bytes, then 128, until 200 bytes are covered. Each step reuses
+the identifiers that the step before it made. Identifiers are computed from those of their parts, so equal bytes
+get equal ones in every task, and grouping takes the place of sorting.
 
-1. Every `length`-byte string falls in the bucket of its anchor, the 32-byte gram with the lowest hash in
-   it. Equal strings have equal anchors, so a bucket with one member holds no repeat and is finished.
-2. Neighbouring strings with one anchor form a stretch. Buckets are refined by whole stretches: if all
-   members are equal, so are all their strings.
-3. In mixed buckets, one copy of each stretch is refined by parts of up to 32 strings, and parts that
-   occur again by single strings. Both are counted by their hashes, so an anchor with any number of
-   different surroundings is spread over all tasks.
+Between the refinements, Spark counts the buckets, and strings that are alone in theirs drop out:
 
-Only identifiers are shuffled in steps 1 and 2. Step 3 moves about 270 bytes for each distinct stretch of
-a mixed bucket.
+1. By grams. A string is counted by its anchor, the gram with the lowest identifier in it. Equal strings have
+   equal anchors.
+2. By stretches, which are neighbouring strings with one anchor. If all members of a bucket are equal stretches, so
+   are all their strings, and the bucket is finished.
+3. By parts. One copy of each other stretch is cut into parts of up to 32 strings, counted by the bytes that all
+   strings of the part share.
+4. By single strings, in the parts that occur again.
+
+Steps 1 and 2 shuffle identifiers only. Step 3 moves about 270 bytes for each distinct stretch that is left. A common
+anchor with any number of different surroundings is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -45,15 +49,28 @@ def sliding_lowest(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def refine(buckets: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """Bucket identifiers of `length` bytes from each position, given those of `covered` bytes."""
+    while covered < length:
+        later = min(covered, length - covered)
+        buckets = _pairs(buckets[:-later], buckets[later:])
+        covered += later
+    return buckets
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return texts.mix(texts.mix(first) + second)
+
+
 def stretches(array: pa.Array, length: int) -> dict[str, np.ndarray]:
     """All `length`-byte strings of some texts, as stretches of neighbours with one anchor.
 
-    For each stretch: its text, first string, number of strings, and the
+    For each stretch: its text, first string, number of strings, bytes before its anchor, and the
     identifiers of anchor and stretch.
     """
     data, offsets = texts.utf8(array)
-    rolling = texts.Rolling(data)
-    grams = texts.mix(rolling.windows(GRAM)) if len(data) >= length else np.zeros(0, np.uint64)
+    grams = texts.mix(texts.Rolling(data).windows(GRAM)) if len(data) >= length else np.zeros(0, np.uint64)
+    buckets = refine(grams, GRAM, length)
     high = np.uint64(0xFFFFFFFF00000000)
     lowest = sliding_lowest((grams & high) | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1)
     anchor = (lowest & ~high).astype(np.int64)
@@ -64,9 +81,11 @@ def stretches(array: pa.Array, length: int) -> dict[str, np.ndarray]:
     starts = np.flatnonzero(new & whole)
     edges = np.flatnonzero(np.append(new | ~whole, True))
     ends = edges[np.searchsorted(edges, starts, "right")]
+    # The first and the last string hold the anchor, so together they cover the stretch.
+    stretch = _pairs(buckets[starts], buckets[ends - 1]) + (ends - starts).astype(np.uint64)
     return {
-        "text": owner[starts], "start": starts - offsets[owner[starts]], "strings": ends - starts,
-        "gram": grams[anchor[starts]].view(np.int64), "stretch": texts.mix(rolling.spans(starts, ends + length - 1)).view(np.int64),
+        "text": owner[starts], "start": starts - offsets[owner[starts]], "strings": ends - starts, "before": anchor[starts] - starts,
+        "gram": grams[anchor[starts]].view(np.int64), "stretch": stretch.view(np.int64),
     }
 
 
@@ -75,8 +94,8 @@ def _all_stretches(length: int):
         for part in texts.slices(batches, "text"):
             found = stretches(part.column("text"), length)
             found["row"] = part.column("row").to_numpy()[found.pop("text")]
-            names = ("row", "start", "strings", "gram", "stretch")
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+            names = ("row", "start", "strings", "before", "gram", "stretch")
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(found[n], k, safe=False) for n, k in zip(names, kinds, strict=True)], names=names)
 
     return run
@@ -88,43 +107,40 @@ def _passages(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.slices(batches, "text"):
             rows = [
-                (x["gram"], x["stretch"], x["strings"], raw[x["start"] : x["start"] + x["strings"] + length - 1])
+                (x["stretch"], x["before"], x["strings"], raw[x["start"] : x["start"] + x["strings"] + length - 1])
                 for text, chosen in zip(part.column("text").to_pylist(), part.column("chosen").to_pylist(), strict=True)
                 for raw in [text.encode()]
                 for x in chosen
             ]
             for k in range(0, len(rows), 10_000):
                 columns = zip(*rows[k : k + 10_000], strict=True)
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["gram", "stretch", "strings", "passage"])
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["stretch", "before", "strings", "passage"])
 
     return run
 
 
 def _parts(length: int, width: int):
-    """Up to `width` neighbouring strings of each passage, and a hash of the bytes that all of them hold.
+    """Up to `width` neighbouring strings of each passage, and the bucket of the bytes that all of them hold.
 
-    Parts are counted from the anchor, so equal strings lie in parts with equal hashes.
+    Parts are counted from the anchor, so equal strings lie in parts with equal buckets.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.slices(batches, "passage"):
             data, offsets = texts.utf8(part.column("passage"))
-            gram, stretch, first, past = (part.column(c).to_numpy() for c in ("gram", "stretch", "first", "past"))
-            rolling = texts.Rolling(data)
-            grams = texts.mix(rolling.windows(GRAM)).view(np.int64)
-            same = np.flatnonzero(grams == np.repeat(gram, np.diff(offsets))[: len(grams)])
-            anchor = same[np.searchsorted(same, offsets[:-1])]
+            stretch, before, first, past = (part.column(c).to_numpy() for c in ("stretch", "before", "first", "past"))
+            buckets = refine(texts.mix(texts.Rolling(data).windows(GRAM)), GRAM, length - width + 1)
             counts = past - first
             owner = np.repeat(np.arange(len(counts)), counts)
             number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
-            place = (anchor[owner] - offsets[owner] - number) // width
+            place = (before[owner] - number) // width
             edges = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (owner[1:] != owner[:-1]), [True]]))
             starts, ends = edges[:-1], edges[1:]
-            begin = anchor[owner[starts]] - place[starts] * width
+            begin = offsets[owner[starts]] + before[owner[starts]] - place[starts] * width
             yield pa.RecordBatch.from_pydict({
                 "stretch": stretch[owner[starts]], "first": pa.array(number[starts], pa.int32()), "past": pa.array(number[ends - 1] + 1, pa.int32()),
-                "hash": rolling.spans(begin, begin + length - width + 1).view(np.int64),
+                "bucket": buckets[begin].view(np.int64),
             })
 
     return run
@@ -135,8 +151,8 @@ def _shared(parts: DataFrame) -> DataFrame:
 
     A common part is counted by every task that reads it, so no task gathers its occurrences.
     """
-    again = parts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return parts.join(again, "hash").groupBy("stretch").agg(F.min("first").alias("first"), F.max("past").alias("past"))
+    again = parts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return parts.join(again, "bucket").groupBy("stretch").agg(F.min("first").alias("first"), F.max("past").alias("past"))
 
 
 def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
@@ -145,19 +161,21 @@ def repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     `documents` has `text` and a 64-bit `row` that only equal rows share.
     """
     documents = documents.where(F.octet_length("text") >= length).select("row", "text")
-    found = documents.mapInArrow(_all_stretches(length), "row long, start int, strings int, gram long, stretch long")
-    buckets = found.groupBy("gram").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count("*").alias("n")).where("n > 1")
-    found.join(buckets, "gram").select("row", "start", "strings", "gram", "stretch", (F.col("low") != F.col("high")).alias("mixed")).write.parquet(f"{folder}/buckets")
-    found = documents.sparkSession.read.parquet(f"{folder}/buckets")
-    distinct = found.where("mixed").groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "strings", "gram")).alias("one"))
+    found = documents.mapInArrow(_all_stretches(length), "row long, start int, strings int, before int, gram long, stretch long")
+    buckets = found.groupBy("gram").agg((F.min("stretch") != F.max("stretch")).alias("mixed"), F.count("*").alias("n")).where("n > 1")
+    # Stored first, so that Spark may split the rows of a common anchor in the join.
+    buckets.select("gram", "mixed").write.parquet(f"{folder}/buckets")
+    found.join(documents.sparkSession.read.parquet(f"{folder}/buckets"), "gram").drop("gram").write.parquet(f"{folder}/stretches")
+    found = documents.sparkSession.read.parquet(f"{folder}/stretches")
+    distinct = found.where("mixed").groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "strings", "before")).alias("one"))
     distinct = distinct.select("stretch", "n", "one.*").checkpoint()
-    chosen = distinct.groupBy("row").agg(F.collect_list(F.struct("gram", "stretch", "start", "strings")).alias("chosen"))
-    passages = documents.dropDuplicates(["row"]).join(chosen, "row").mapInArrow(_passages(length), "gram long, stretch long, strings int, passage binary")
+    chosen = distinct.groupBy("row").agg(F.collect_list(F.struct("stretch", "start", "strings", "before")).alias("chosen"))
+    passages = documents.dropDuplicates(["row"]).join(chosen, "row").mapInArrow(_passages(length), "stretch long, before int, strings int, passage binary")
     passages.write.parquet(f"{folder}/passages")
     passages = documents.sparkSession.read.parquet(f"{folder}/passages")
     # All strings of a stretch hold its anchor, so those between two repeated ones add no bytes.
-    fields = "stretch long, first int, past int, hash long"
-    near = _shared(passages.select("gram", "stretch", "passage", F.lit(0).alias("first"), F.col("strings").alias("past")).mapInArrow(_parts(length, PART), fields))
+    fields = "stretch long, first int, past int, bucket long"
+    near = _shared(passages.select("stretch", "before", "passage", F.lit(0).alias("first"), F.col("strings").alias("past")).mapInArrow(_parts(length, PART), fields))
     passages.drop("strings").join(near, "stretch").mapInArrow(_parts(length, 1), fields).write.parquet(f"{folder}/strings")
     partly = _shared(documents.sparkSession.read.parquet(f"{folder}/strings"))
     partly = partly.join(distinct.where("n = 1").select("stretch"), "stretch")
