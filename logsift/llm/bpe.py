@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 NEVER = 1 << 30
 SIDE_BY_SIDE = 48  # words of up to so many bytes are merged together
-CACHED_WORDS = 400_000  # words remembered by a Python worker; the memory is emptied when full
+CACHED_BYTES = 80 << 20  # what a Python worker may hold in each of its two memories
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,6 +44,21 @@ def _parts(whole: bytes | memoryview, ends: np.ndarray) -> list:
     return [whole[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
 
+class Memory(dict):
+    """Tokens of the words seen so far. `trim` empties it once it takes more than CACHED_BYTES."""
+
+    taken = 0
+
+    def add(self, words: list[str], tokens: list[bytes]) -> None:
+        self.update(zip(words, tokens, strict=True))
+        self.taken += sum(map(sys.getsizeof, words)) + sum(map(sys.getsizeof, tokens)) + 100 * len(words)
+
+    def trim(self) -> None:
+        if self.taken > CACHED_BYTES:
+            self.clear()
+            self.taken = 0
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary in the JSON format of the `tokenizers` library."""
 
@@ -83,8 +99,8 @@ class Tokenizer:
         for _ in range(max(map(len, self.pieces)).bit_length() * 8):
             self.sound &= self.sound[self._left] & self.sound[self._right]
         self._bytes_of = pa.array(self.pieces, pa.large_binary())
-        self._known: dict[str, bytes] = {}
-        self._chunks: dict[str, bytes] = {}
+        self._known = Memory()
+        self._chunks = Memory()
 
     def _grow_tree(self) -> None:
         """The prefix tree of the vocabulary: sorted (node, byte) edges; edge e leads to node e + 1."""
@@ -230,7 +246,7 @@ class Tokenizer:
         pairs, which = np.unique(flat[:-1] * self._size + flat[1:], return_inverse=True)
         bad[:-1] |= ~self.apart(pairs // self._size, pairs % self._size)[which] & (owner[:-1] == owner[1:])
         wrong = np.bincount(owner, bad, len(words)) > 0
-        self._known.update(zip(words, _parts(flat.astype("<u4").tobytes(), 4 * ends), strict=True))
+        self._known.add(words, _parts(flat.astype("<u4").tobytes(), 4 * ends))
         failed = sorted(np.flatnonzero(wrong).tolist(), key=lambda i: len(raw[i]))
         short = [i for i in failed if len(raw[i]) <= SIDE_BY_SIDE]
         for k in range(0, len(short), 20_000):
@@ -249,17 +265,15 @@ class Tokenizer:
                 split.append([w for p in self._cut.split(text) for w in ((p,) if p in self.special else CHUNKS.findall(p))])
             else:
                 split.append(CHUNKS.findall(text))
-        if len(self._chunks) > CACHED_WORDS:
-            self._chunks.clear()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        self._chunks.trim()
+        self._known.trim()
         for content, i in self.special.items():
             self._chunks[content] = np.array([i], "<u4").tobytes()
         if new := list(set().union(*split) - self._chunks.keys()):
             inner = [WORDS.findall(c) for c in new]
             if words := list(set().union(*inner) - self._known.keys()):
                 self.learn(words)
-            self._chunks.update(zip(new, [b"".join(map(self._known.__getitem__, w)) for w in inner], strict=True))
+            self._chunks.add(new, [b"".join(map(self._known.__getitem__, w)) for w in inner])
         return [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in split]
 
     def decode_all(self, encoded: list[bytes]) -> list[str]:
