@@ -9,9 +9,10 @@ vector nearer than the ones found would very likely have been counted.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -61,36 +62,51 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, block: int = 16_384, query_block: int = 4_096) -> DataFrame:
+def _search(count: int):
+    """Each block's vectors come first and are indexed once; its queries then stream through the index."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, index = None, [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("dims", "block", "asked")], axis=1)
+            edges = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))).tolist() if len(keys) else []
+            for start, end in zip(edges, [*edges[1:], len(keys)], strict=False):
+                dims, number, asked = keys[start].tolist()
+                if block != (dims, number):
+                    block, held, index = (dims, number), [], None
+                ids = batch.column("vec_id").slice(start, end - start).to_numpy()
+                rows = batch.column("embedding").slice(start, end - start).flatten().to_numpy().reshape(-1, dims)
+                if not asked:
+                    held.append((ids.copy(), rows.copy()))
+                elif held:
+                    if index is None:
+                        own, index = np.concatenate([h[0] for h in held]), CollisionIndex(np.concatenate([h[1] for h in held]))
+                        held = [(own[:0], rows[:0])]
+                    for query_id, query in zip(ids, rows, strict=True):
+                        found, distances = index.search(query, count + 1)
+                        other = own[found] != query_id
+                        found, distances = own[found[other]], distances[other]
+                        best = np.lexsort((found, distances))[:count]
+                        yield pa.RecordBatch.from_pydict({"query_id": np.full(len(best), query_id), "vec_id": found[best], "score": distances[best]})
+
+    return run
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, block: int = 16_384) -> DataFrame:
     """The `count` nearest vectors of each query by Euclidean distance: query_id, rank, vec_id, score.
 
-    Both tables have vec_id and embedding. Vectors are dealt into blocks with an index each, and queries
-    into blocks that visit all of them, so no task holds more than one block of either. A query is not
-    its own neighbour. Unusable vectors (see `usable`) take no part; vectors of different lengths never meet;
-    ties go to the smaller vec_id.
+    Both tables have vec_id and embedding. Vectors are dealt into blocks with an index each, and every query
+    visits all blocks. A task holds one block and a batch of queries. A query is not its own neighbour. Unusable
+    vectors (see `usable`) take no part; vectors of different lengths never meet; ties go to the smaller vec_id.
+    Empty tables give no rows.
     """
     vectors, queries = usable(vectors), usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks, parts = (max(1, math.ceil(t.count() / n)) for t, n in ((vectors, block), (queries, query_block)))
-    deal = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    size = F.size("embedding").alias("dims")
-    left = vectors.select("*", size, deal(blocks, 1).alias("block"), every(parts).alias("part"))
-    right = queries.select("*", size, deal(parts, 2).alias("part"), every(blocks).alias("block"))
-
-    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(own) and len(asked):
-            ids, index = own["vec_id"].to_numpy(), CollisionIndex(np.stack(own["embedding"].to_numpy()).astype(np.float64))
-            for query_id, vector in zip(asked["vec_id"], asked["embedding"], strict=True):
-                found, distances = index.search(np.asarray(vector, np.float64), count + 1)
-                other = ids[found] != query_id
-                found, distances = ids[found[other]], distances[other]
-                best = np.lexsort((found, distances))[:count]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": found[best], "score": distances[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["dims", "block", "part"]
-    near = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    blocks = max(1, math.ceil(vectors.count() / block))
+    columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dims")]
+    own = vectors.select(*columns, F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"))
+    asked = queries.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asked"))
+    dealt = own.unionAll(asked).repartition("dims", "block").sortWithinPartitions("dims", "block", "asked")
+    near = dealt.mapInArrow(_search(count), "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
