@@ -12,7 +12,7 @@ copies costs about one comparison per member.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ LEAF = 32
 BLOCK = 4096  # documents that one task joins with as many others
 BLOCK_BYTES = 16 << 20  # and bytes of their texts
 BAND_BLOCK = 16_384  # members of a band that one task compares with as many others by signature
+LEADERS = 16  # members of a large group that are compared with all others first
 
 
 def shingle_sets(array: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float = 0.57) -> Iterator[p
 
     A pair at the threshold of 0.75 agrees in fewer places with a probability below 1e-7.
     """
-    for table, starts in texts.groups(batches, "band", 4096):
+    for table, starts in texts.groups(batches, "place", 4096):
         marks = table.column("mark").to_numpy()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(marks), -1)
         sizes = np.diff(np.append(starts, len(marks)))
@@ -175,10 +176,32 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": marks, "b": b})
 
 
-def _places(key: str, blocks: str) -> Column:
-    """Where a row with `mark` goes, if the rows of `key` are dealt into `blocks` and every two blocks meet in one place."""
-    own = F.pmod(F.xxhash64(F.lit(3), "mark"), F.col(blocks)).cast("int")
-    return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda i: F.xxhash64(key, F.least(i, own), F.greatest(i, own)))
+def _connected(members: DataFrame, blocks: Column, meet: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """node and component of all marks that links between members of one `key` connect.
+
+    `meet` returns the links of rows that share one of their `places`. A large key is dealt into `blocks`. About
+    LEADERS of its members visit all of them, which connects most of a group of near copies. Only members
+    outside the largest connected part then meet every block, so work grows with the size of such a group.
+    """
+    sized = members.groupBy("key").agg(F.count("*").alias("n"), blocks.cast("int").alias("blocks"))
+    members = members.join(sized, "key")
+    own = lambda n: F.pmod(F.xxhash64(F.lit(3), "mark"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    leads = F.pmod(F.xxhash64(F.lit(4), "mark"), F.col("n")) < LEADERS
+    visits = F.when(leads, every("blocks")).otherwise(F.array(own("blocks")))
+    found = components(meet(members.withColumn("places", F.transform(visits, lambda i: F.xxhash64("key", i)))))
+
+    part = F.coalesce("component", "mark").alias("part")
+    parts = members.where("blocks > 1").join(found.withColumnRenamed("node", "mark"), "mark", "left").select(*members.columns, part).checkpoint()
+    largest = parts.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    parts = parts.join(largest, "key").withColumn("apart", F.col("part") != F.col("largest"))
+    rest = parts.where("apart").groupBy("key").agg(blocks.cast("int").alias("rests")).checkpoint()
+    if rest.isEmpty():
+        return found
+    met = F.transform(every("rests"), lambda r: F.xxhash64("key", r, own("blocks")))
+    meets = F.transform(every("blocks"), lambda i: F.xxhash64("key", own("rests"), i))
+    again = parts.join(rest, "key").withColumn("places", F.when(F.col("apart"), F.array_union(met, meets)).otherwise(met))
+    return components(meet(again).unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def _grouped(documents: DataFrame, folder: str) -> DataFrame:
@@ -190,22 +213,23 @@ def _grouped(documents: DataFrame, folder: str) -> DataFrame:
     sets = profiles.where("n_shingles > 0")
     # Bands with the same members say the same: one of them is kept.
     in_band = sets.select("mark", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.sum(F.col("mark").cast("double")).alias("sum"), F.count("*").alias("n")).where("low <> high")
-    kept = shared.groupBy("low", "high", F.round("sum", -6).alias("sum")).agg(F.min("band").alias("band"), F.max("n").alias("n"))
-    # A very large band is cut into blocks, and every two of them meet.
-    kept = kept.select("band", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks"))
-    members = in_band.join(kept, "band").distinct().select("mark", F.explode(_places("band", "blocks")).alias("band"))
+    shared = in_band.groupBy("band").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.sum(F.col("mark").cast("double")).alias("sum")).where("low <> high")
+    kept = shared.groupBy("low", "high", F.round("sum", -6).alias("sum")).agg(F.min("band").alias("band"))
+    members = in_band.join(kept.select("band"), "band").distinct().select("mark", F.col("band").alias("key")).checkpoint()
     one = sets.groupBy("mark").agg(F.min("row").alias("row"), F.first("signature").alias("signature"), F.max("n_bytes").alias("n_bytes"))
-    near = components(members.join(one.select("mark", "signature"), "mark").repartition("band").sortWithinPartitions("band").mapInArrow(_alike, "a long, b long"))
-    # Each neighbourhood meets in one place. A very large one is cut into blocks, and every two of them meet.
-    near = near.withColumnRenamed("node", "mark").join(one.select("mark", "row", "n_bytes"), "mark")
-    blocks = near.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    placed = near.join(blocks, "component").select("row", "mark", _places("component", "blocks").alias("places"))
-    met = (
-        documents.select("text", row.alias("row")).join(placed, "row").dropDuplicates(["mark"])
-        .select("mark", "text", F.explode("places").alias("place")).repartition("place").sortWithinPartitions("place")
-    )
-    linked = components(met.mapInArrow(_links, "a long, b long"))
+
+    def by_signature(placed: DataFrame) -> DataFrame:
+        met = placed.select("mark", F.explode("places").alias("place")).join(one.select("mark", "signature"), "mark")
+        return met.repartition("place").sortWithinPartitions("place").mapInArrow(_alike, "a long, b long")
+
+    def by_text(placed: DataFrame) -> DataFrame:
+        met = documents.select("text", row.alias("row")).join(placed.select("row", "mark", "places"), "row").dropDuplicates(["mark"])
+        met = met.select("mark", "text", F.explode("places").alias("place"))
+        return met.repartition("place").sortWithinPartitions("place").mapInArrow(_links, "a long, b long")
+
+    near = _connected(members, F.ceil(F.count("*") / BAND_BLOCK), by_signature)
+    near = near.select(F.col("node").alias("mark"), F.col("component").alias("key")).join(one.select("mark", "row", "n_bytes"), "mark")
+    linked = _connected(near, F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_bytes") / BLOCK_BYTES)), by_text)
     labelled = profiles.join(linked.withColumnRenamed("node", "mark"), "mark", "left")
     group = F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(F.coalesce("component", "mark"))
     return labelled.select("doc_id", "row", "n_shingles", group.alias("group")).checkpoint()

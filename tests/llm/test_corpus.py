@@ -68,6 +68,24 @@ def test_large_groups_meet_in_blocks(spark, copies, scratch, monkeypatch):
     assert sorted((tuple(r) for r in shingles.group_documents(documents, scratch).collect()), key=str) == _linked(copies)
 
 
+def test_visits_grow_with_a_group_of_copies(spark):
+    """Members of one group that are all alike visit one block each, but for the leaders; an outlier visits all."""
+    visits = []
+
+    def meet(placed):
+        met = placed.select("mark", F.explode("places").alias("place")).checkpoint()
+        visits.append(met.count())
+        alike = met.where("mark <> 7")
+        return alike.join(alike.groupBy("place").agg(F.min("mark").alias("b")), "place").select(F.col("mark").alias("a"), "b")
+
+    members = spark.range(4000).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("mark"))
+    for rows, passes in ((members.where("mark <> 7"), 1), (members, 2)):
+        visits.clear()
+        found = shingles._connected(rows, F.ceil(F.count("*") / 100), meet)
+        assert found.select("component").distinct().count() == 1 and found.count() == 3999
+        assert len(visits) == passes and max(visits) < 4000 + 3 * shingles.LEADERS * 40
+
+
 def test_long_copies_are_read_in_slices():
     text = " ".join(_words(random.Random(4), 10_000))
     batch = pa.RecordBatch.from_pydict({"place": [1] * 200, "mark": list(range(200)), "text": [text] * 200})
@@ -165,7 +183,7 @@ def test_neighbours_recall(spark):
     vectors = np.random.default_rng(2).standard_normal((3000, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(4000, None), (4001, [0.0] * 16), (4002, [float("nan")] * 16), (4003, [1.0, None]), (None, [1.0] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.nearest(table, table.where("vec_id % 100 = 0"), block=1000, query_block=20).collect()
+    found = neighbours.nearest(table, table.where("vec_id % 100 = 0"), block=1000).collect()
     hits = 0
     for q in range(0, 3000, 100):
         distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
@@ -176,6 +194,15 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_with_ties_and_empty_tables(spark):
+    rows = [(i, [1.0 + (i > 5), 0.0]) for i in range(8)]
+    table = spark.createDataFrame([*rows, rows[2]], "vec_id long, embedding array<float>")
+    for block in (100, 3):
+        found = neighbours.nearest(table, table.where("vec_id = 3"), count=6, block=block).collect()
+        assert [(r.rank, r.vec_id, r.score) for r in sorted(found)] == [(k + 1, v, 0.0) for k, v in enumerate([0, 1, 2, 2, 4, 5])]
+    assert neighbours.nearest(table.limit(0), table).count() == neighbours.nearest(table, table.limit(0)).count() == 0
+
+
 def test_archives_hold_every_page(spark, scratch, monkeypatch):
     long, short = "<p>" + "x" * 2000, "<p>short"
     rows = [(1, "http://a", long), (2, "http://b\r\nX: y", long), (3, None, short), (4, "http://d", short), (5, "e", None), (6, "f", "é" * 700_000), (None, "g", long), (2, "http://b", long)]
