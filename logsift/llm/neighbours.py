@@ -105,7 +105,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, block: int
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dims")]
     own = vectors.select(*columns, F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"))
     asked = queries.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asked"))
-    dealt = own.unionAll(asked).repartition("dims", "block").sortWithinPartitions("dims", "block", "asked")
+    # A fixed number of partitions keeps Spark from joining blocks, which are small but take long to search.
+    dealt = own.unionAll(asked).repartition(2 * blocks, "dims", "block").sortWithinPartitions("dims", "block", "asked")
     near = dealt.mapInArrow(_search(count), "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
