@@ -26,6 +26,9 @@ HEAD = 48
 #: Bytes read at a time when looking back for the start of a line.
 BACK = 1 << 16
 BATCH_LINES = 1 << 15
+#: Tasks that a batch is dealt over if no more are needed, and what opening a file counts for, in bytes.
+TASKS = 96
+OPEN_BYTES = 1 << 14
 
 
 class GrowingFiles(DataSource):
@@ -37,7 +40,7 @@ class GrowingFiles(DataSource):
     of Python's `glob`, `**` included; leave compressed copies out of them. A file must stay in the folder,
     under any name that matches, until it has been read. A file that was cut to a smaller size is read anew.
 
-    Option `splitBytes` (default 64 MB): the most that one task reads of a file.
+    Option `splitBytes` (default 64 MB): the most that one task reads. Small files share a task.
     """
 
     @classmethod
@@ -52,10 +55,26 @@ class GrowingFiles(DataSource):
 
 
 class _Stretch(InputPartition):
-    """The bytes from `start` to `end` of one file."""
+    """The bytes from `start` to `end` of one file, and further stretches that the same task reads."""
 
     def __init__(self, inode: int, path: str, start: int, end: int):
         self.inode, self.path, self.start, self.end = inode, path, start, end
+        self.further: list[_Stretch] = []
+
+
+def _dealt(stretches: list[_Stretch], most: int) -> list[_Stretch]:
+    """Put stretches together, in order, so that tasks do not grow in number with the files."""
+    sizes = [OPEN_BYTES + s.end - s.start for s in stretches]
+    most = min(most, sum(sizes) // TASKS)
+    dealt, room = [], 0
+    for stretch, size in zip(stretches, sizes):
+        if size > room:
+            dealt.append(stretch)
+            room = max(most, size)
+        else:
+            dealt[-1].further.append(stretch)
+        room -= size
+    return dealt
 
 
 class _Reader(DataSourceStreamReader):
@@ -103,25 +122,29 @@ class _Reader(DataSourceStreamReader):
                 done = 0
             cuts = [*range(done, size, self.split_bytes), size]
             stretches += [_Stretch(int(inode), path, a, b) for a, b in zip(cuts, cuts[1:])]
-        return stretches
+        return _dealt(stretches, self.split_bytes)
 
     def read(self, partition: _Stretch) -> Iterator[pa.RecordBatch]:
+        for stretch in [partition, *partition.further]:
+            yield from self._lines(stretch)
+
+    def _lines(self, stretch: _Stretch) -> Iterator[pa.RecordBatch]:
         """The lines that end within the stretch; the first of them may have begun before it."""
-        with _open(self.pattern, partition.inode, partition.path) as file:
-            position = _line_start(file, partition.start)
+        with _open(self.pattern, stretch.inode, stretch.path) as file:
+            position = _line_start(file, stretch.start)
             file.seek(max(0, position - 1))
             before = file.read(min(1, position))
-            data = file.read(partition.end - position)
+            data = file.read(stretch.end - position)
         starts, values = [], []
         # The LF of a line end whose CR was the last byte of an earlier stretch ends no second line.
         for line in LINE.finditer(data, int(before == b"\r" and data[:1] == b"\n")):
             starts.append(position + line.start())
             values.append(line[1].decode(errors="replace"))
             if len(values) == BATCH_LINES:
-                yield self._batch(partition.path, starts, values)
+                yield self._batch(stretch.path, starts, values)
                 starts, values = [], []
         if values:
-            yield self._batch(partition.path, starts, values)
+            yield self._batch(stretch.path, starts, values)
 
     def _batch(self, path: str, starts: list[int], values: list[str]) -> pa.RecordBatch:
         columns = [pa.array([path] * len(values)), pa.array(starts, pa.int64()), pa.array(values, pa.string())]

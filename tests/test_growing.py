@@ -87,3 +87,14 @@ def test_new_file_with_an_old_inode(scratch):
     os.remove(path)
     with pytest.raises(FileNotFoundError, match="before it was read"):
         list(reader.read(part))
+
+
+def test_small_files_share_tasks(scratch):
+    for i in range(1000):
+        with open(f"{scratch}/{i}.log", "w") as file:
+            file.write(f"line {i}\n" * (1 + i % 3))
+    reader = growing._Reader(f"{scratch}/*.log", 64 << 20)
+    parts = reader.partitions({}, reader.latestOffset())
+    assert len(parts) <= 2 * growing.TASKS
+    lines = [v for part in parts for batch in reader.read(part) for v in batch.column("value").to_pylist()]
+    assert sorted(lines) == sorted(f"line {i}" for i in range(1000) for _ in range(1 + i % 3))
