@@ -22,21 +22,44 @@ RUN = ("file_id", "run")
 
 
 def run_up_lines(log_lines: DataFrame, chunk_size: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """(file_id, run, at, template, error): every well-formed line with the number of its file's errors before it.
+    """(file_id, run, at, template, is_error, error): every well-formed line up to its file's last error.
 
-    `template` is a hash of the message with its numbers masked, and `at` orders the lines of a file. A run
-    ends with its error; the lines after a file's last error make up a run without one.
+    `run` is the number of the file's errors before the line, `at` the line's place in the file, `template` a hash
+    of the message with its numbers masked, and `error` that of the error which ends the run.
     """
     parsed = parsed_fields(log_lines, "file_id", "line_no", with_message=True).where(well_formed_timed())
-    parsed = parsed.withColumn("template", F.xxhash64(L.template("message"))).withColumn("error", F.col("level") == "ERROR")
-    lines = with_chunk(once_per_line(parsed, ["file_id", "line_no", "template", "error"]), chunk_size)
-    errors = F.count_if("error")
-    within = W.partitionBy("file_id", "chunk").orderBy("line_no", "line_id").rowsBetween(W.unboundedPreceding, -1)
-    lines = stored(lines.withColumn("run", F.coalesce(errors.over(within), F.lit(0))), "run-ups")
-    per_chunk = lines.groupBy("file_id", "chunk").agg(errors.alias("n"))
-    before = earlier_chunks(per_chunk, {"before": F.sum("n")})
-    run = F.col("run") + F.coalesce("before", F.lit(0))
-    return lines.join(before, ["file_id", "chunk"]).select("file_id", run.alias("run"), F.struct("line_no", "line_id").alias("at"), "template", "error")
+    parsed = parsed.withColumn("template", F.xxhash64(L.template("message"))).withColumn("is_error", F.col("level") == "ERROR")
+    # Copies of a line are in one chunk, so they are dropped where the chunk is put in order.
+    lines = once_per_line(with_chunk(parsed, chunk_size), ["file_id", "chunk", "line_no", "template", "is_error"])
+    chunk, errors = W.partitionBy("file_id", "chunk"), F.count_if("is_error")
+    onward, back = chunk.orderBy("line_no", "line_id"), chunk.orderBy(F.desc("line_no"), F.desc("line_id"))
+    end = F.last(F.when(F.col("is_error"), F.col("template")), True)
+    lines = lines.select(
+        "file_id",
+        "chunk",
+        F.coalesce(errors.over(onward.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("run"),
+        F.row_number().over(onward).cast("long").alias("at"),
+        "template",
+        "is_error",
+        end.over(back.rowsBetween(W.unboundedPreceding, 0)).alias("error"),
+    )
+    lines = stored(lines, "run-ups")
+    first_end = F.min(F.when(F.col("error").isNotNull(), F.struct("at", "error")))["error"]
+    per_chunk = lines.groupBy("file_id", "chunk").agg(errors.alias("n"), F.max("at").alias("size"), first_end.alias("end"))
+    before = earlier_chunks(per_chunk, {"runs": F.sum("n"), "places": F.sum("size")})
+    later = W.partitionBy("file_id").orderBy(F.desc("chunk")).rowsBetween(W.unboundedPreceding, -1)
+    after = per_chunk.select("file_id", "chunk", F.last("end", True).over(later).alias("later_end"))
+    # Stored, so that Spark knows how small it is and does not move the lines to join it.
+    around = stored(before.join(after, ["file_id", "chunk"]), "run-up-chunks")
+    placed = lines.join(around, ["file_id", "chunk"]).select(
+        "file_id",
+        (F.col("run") + F.coalesce("runs", F.lit(0))).alias("run"),
+        (F.col("at") + F.coalesce("places", F.lit(0))).alias("at"),
+        "template",
+        "is_error",
+        F.coalesce("error", "later_end").alias("error"),
+    )
+    return placed.where("error IS NOT NULL")
 
 
 def frequent_sequences(runs: DataFrame, least: int = 10, share: float = 0.05) -> DataFrame:
@@ -45,10 +68,10 @@ def frequent_sequences(runs: DataFrame, least: int = 10, share: float = 0.05) ->
     A sequence is held by a run-up whose lines have its templates in that order, with any others between. It is
     returned if `least` run-ups of the error's template and that `share` of them hold it.
     """
-    runs = stored(runs, "run-up-lines")
-    ends = runs.where("error").select(*RUN, F.col("template").alias("error"))
-    totals = stored(ends.groupBy("error").agg(F.count(F.lit(1)).alias("total")).where(F.col("total") >= least), "error-totals")
-    lines = runs.where("NOT error").select(*RUN, "at", "template").join(ends.join(totals.select("error"), "error"), list(RUN))
+    totals = runs.where("is_error").groupBy("error").agg(F.count(F.lit(1)).alias("total"))
+    totals = stored(totals.where(F.col("total") >= least), "error-totals")
+    # Places are kept in a struct: Spark then sorts, and can spill, where a hash map would fill the memory.
+    lines = runs.where("NOT is_error").select(*RUN, F.struct("at").alias("at"), "template", "error").join(totals.select("error"), "error")
 
     def often(held: DataFrame) -> DataFrame:
         counted = held.groupBy("error", "steps").agg(F.count(F.lit(1)).alias("errors")).join(totals, "error")
@@ -59,7 +82,7 @@ def frequent_sequences(runs: DataFrame, least: int = 10, share: float = 0.05) ->
     held = stored(lines.groupBy(*RUN, "error", F.array("template").alias("steps")).agg(F.min("at").alias("at")), "held")
     found = [often(held)]
     single = found[0].select("error", F.get("steps", 0).alias("template"))
-    lines = stored(lines.join(single, ["error", "template"]).select(*RUN, F.col("at").alias("next_at"), "template"), "frequent-lines")
+    lines = lines.join(single, ["error", "template"]).select(*RUN, F.col("at").alias("next_at"), "template")
     while not found[-1].isEmpty():
         longer = held.join(found[-1].select("error", "steps"), ["error", "steps"]).join(lines, list(RUN)).where("next_at > at")
         steps = F.concat("steps", F.array("template"))
