@@ -72,3 +72,13 @@ def test_planted_sequence_comes_first(spark):
     found = _found(runups.error_message_sequences(spark.createDataFrame(rows, LOG_LINES_DDL), share=0.5))
     assert Counter(k[1].count("\n") for k in found)[2] == 0
     assert _found(runups.error_message_sequences(spark.createDataFrame([], LOG_LINES_DDL))) == {}
+
+
+def test_lines_move_once_to_be_put_in_order(spark, monkeypatch):
+    plans, keep = [], runups.stored
+    monkeypatch.setattr(runups, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, name))
+    rows = [(i, 1, "h", i, f"10:00:00 [t] {'ERROR' if i == 7 else 'INFO'} x - step {'abc'[i % 3]}", T0) for i in range(10)]
+    found = runups.run_up_lines(spark.createDataFrame(rows + rows, LOG_LINES_DDL), chunk_size=3).collect()
+    # Every line up to the error knows it, also from earlier chunks.
+    assert sorted(r["at"] for r in found) == list(range(1, 9)) and len({r.error for r in found}) == 1
+    assert plans[0].count("Exchange hashpartitioning") == 1
